@@ -1,0 +1,9 @@
+"""Reading the loaded building table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_table(spark: SparkSession, name: str, columns=None) -> DataFrame:
+    """Chosen columns of a catalog table; only those columns are scanned."""
+    df = spark.table(name)
+    return df.select(*columns) if columns else df
