@@ -43,8 +43,10 @@ def format_double(col: Column) -> Column:
 
     Plain notation with at least one fractional digit (2661.1, 60.0, -12.5)
     for magnitudes in [1e-4, 1e16); exponent form otherwise (1e+16, 2.5e-05).
-    Built from Spark's own double-to-string cast, which gives the shortest
-    digits in Java's layout, rearranged with string functions.
+    Built from Spark's own double-to-string cast, rearranged with string
+    functions. On Java 17 that cast gives one or two extra digits for a few
+    values of magnitude 1e16 and above or subnormal ones; the text still
+    reads back as the same double.
     """
     s = col.cast("string")
     sci = s.contains("E")
@@ -62,8 +64,10 @@ def format_double(col: Column) -> Column:
         F.concat(sign, F.substr(digits, F.lit(1), int_len), F.lit("."), F.substr(digits, int_len + 1, n))
     )
     small_plain = F.concat(sign, F.lit("0.000"), digits)
+    magnitude = F.abs(exponent).cast("string")
     exp_text = F.concat(
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exponent).cast("string"), 2, "0")
+        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.abs(exponent) < 10, F.concat(F.lit("0"), magnitude)).otherwise(magnitude),
     )
     sci_text = F.concat(
         sign,
