@@ -26,7 +26,8 @@ def unescape_field(col: Column) -> Column:
 
     The field is split on escaped backslashes first, so ``\\\\n`` decodes to a
     backslash followed by 'n' rather than to a line feed. Any other backslash
-    is kept as it is.
+    is kept as it is. Fields without a backslash (the common case) skip the
+    decoding work.
     """
     pieces = F.split(col, r"\\\\", -1)
 
@@ -35,7 +36,8 @@ def unescape_field(col: Column) -> Column:
             piece = F.replace(piece, F.lit(escaped), F.lit(raw))
         return piece
 
-    return F.when(col != F.lit(NULL_MARK), F.array_join(F.transform(pieces, undo), "\\"))
+    decoded = F.when(col.contains("\\"), F.array_join(F.transform(pieces, undo), "\\")).otherwise(col)
+    return F.when(col != F.lit(NULL_MARK), decoded)
 
 
 def format_double(col: Column) -> Column:

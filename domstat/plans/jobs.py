@@ -16,7 +16,7 @@ whole, so a rerun leaves the same results.
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from domstat.operators import quality, reports
@@ -85,8 +85,10 @@ def staged_load_job(spark: SparkSession, lines: DataFrame, table: str, location:
                     audit_path: str, strict: bool = False) -> DataFrame:
     """Validate staging lines, reload the building table and write the audit.
 
-    ``lines`` has a ``line`` column (and optionally ``line_id``). Returns the
-    table's rows after the load.
+    ``lines`` has a ``line`` column (and optionally ``line_id``). Rejected
+    lines are written with their field counts; the load audit is counted
+    while the table is written, in the same pass. Returns the table's rows
+    after the load.
     """
     if "line_id" not in lines.columns:
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
@@ -97,8 +99,15 @@ def staged_load_job(spark: SparkSession, lines: DataFrame, table: str, location:
         .write.mode("overwrite").parquet(rejects_path)
     )
     create_table(spark, table, location)
-    reload_table(decode_lines(lines, HOUSES), table, strict=strict)
-    load_audit(lines).coalesce(1).write.mode("overwrite").parquet(audit_path)
+    counted = Observation("staged_lines")
+    observed = lines.observe(counted, F.count(F.lit(1)).alias("lines"), F.count_if(fc != 12).alias("rejected_lines"))
+    required_nulls = reload_table(decode_lines(observed, HOUSES), table, strict=strict)
+    totals = counted.get
+    audit = spark.createDataFrame(
+        [(totals["lines"], totals["rejected_lines"], totals["lines"] - totals["rejected_lines"], required_nulls)],
+        "lines bigint, rejected_lines bigint, loaded_rows bigint, required_null_rows bigint",
+    )
+    audit.coalesce(1).write.mode("overwrite").parquet(audit_path)
     return spark.table(table)
 
 

@@ -1,6 +1,6 @@
 """The managed building table: create, fully reload, store sorted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from domstat.operators.cleaning import conform
@@ -38,15 +38,19 @@ def count_required_nulls(df: DataFrame, required=REQUIRED_COLUMNS) -> int:
 def reload_table(df: DataFrame, name: str, strict: bool = False, sort: bool = True) -> int:
     """Full refresh: replace the table's rows with ``df``, by column position.
 
-    Returns the number of rows with NULL in a required column; they are kept,
-    unless ``strict`` is set, in which case nothing is written and an error
-    is raised. Running it twice leaves one copy of the rows.
+    Returns the number of rows with NULL in a required column; they are kept
+    and counted during the write itself. With ``strict`` they are counted
+    first and, if any, nothing is written and an error is raised. Running it
+    twice leaves one copy of the rows.
     """
     rows = conform(df)
-    bad = count_required_nulls(rows)
-    if strict and bad:
-        raise RequiredColumnError(f"{bad} rows have NULL in a required column {REQUIRED_COLUMNS}")
+    if strict:
+        bad = count_required_nulls(rows)
+        if bad:
+            raise RequiredColumnError(f"{bad} rows have NULL in a required column {REQUIRED_COLUMNS}")
+    observation = Observation("reload")
+    rows = rows.observe(observation, F.count_if(required_null_flag(REQUIRED_COLUMNS)).alias("required_null_rows"))
     if sort:
         rows = sorted_by_key(rows)
     rows.write.insertInto(name, overwrite=True)
-    return bad
+    return observation.get["required_null_rows"]
