@@ -86,23 +86,23 @@ def staged_load_job(spark: SparkSession, lines: DataFrame, table: str, location:
     """Validate staging lines, reload the building table and write the audit.
 
     ``lines`` has a ``line`` column (and optionally ``line_id``). Rejected
-    lines are written with their field counts; the load audit is counted
-    while the table is written, in the same pass. Returns the table's rows
+    lines are written with their field counts while all lines are counted,
+    and required-column violations are counted while the table is written. Returns the table's rows
     after the load.
     """
     if "line_id" not in lines.columns:
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
     fc = field_count(F.col("line"))
+    counted = Observation("staged_lines")
     (
-        lines.filter(fc != 12)
+        lines.observe(counted, F.count(F.lit(1)).alias("lines"), F.count_if(fc != 12).alias("rejected_lines"))
+        .filter(fc != 12)
         .select("line_id", fc.cast("int").alias("field_count"), "line")
         .write.mode("overwrite").parquet(rejects_path)
     )
-    create_table(spark, table, location)
-    counted = Observation("staged_lines")
-    observed = lines.observe(counted, F.count(F.lit(1)).alias("lines"), F.count_if(fc != 12).alias("rejected_lines"))
-    required_nulls = reload_table(decode_lines(observed, HOUSES), table, strict=strict)
     totals = counted.get
+    create_table(spark, table, location)
+    required_nulls = reload_table(decode_lines(lines, HOUSES), table, strict=strict)
     audit = spark.createDataFrame(
         [(totals["lines"], totals["rejected_lines"], totals["lines"] - totals["rejected_lines"], required_nulls)],
         "lines bigint, rejected_lines bigint, loaded_rows bigint, required_null_rows bigint",

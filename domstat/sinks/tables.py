@@ -48,9 +48,11 @@ def reload_table(df: DataFrame, name: str, strict: bool = False, sort: bool = Tr
         bad = count_required_nulls(rows)
         if bad:
             raise RequiredColumnError(f"{bad} rows have NULL in a required column {REQUIRED_COLUMNS}")
-    observation = Observation("reload")
-    rows = rows.observe(observation, F.count_if(required_null_flag(REQUIRED_COLUMNS)).alias("required_null_rows"))
     if sort:
         rows = sorted_by_key(rows)
+    # Observed above the range partitioning, whose sampling job would
+    # otherwise count the rows a second time.
+    observation = Observation("reload")
+    rows = rows.observe(observation, F.count_if(required_null_flag(REQUIRED_COLUMNS)).alias("required_null_rows"))
     rows.write.insertInto(name, overwrite=True)
     return observation.get["required_null_rows"]
