@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from domstat.functions.missing import missing_to_null
 from domstat.functions.numbers import parse_decimal, to_double, to_int
-from domstat.operators import components, duplicates, exports, quality, reports
+from domstat.operators import components, duplicates, exports, imputation, quality, reports
 from domstat.operators.cleaning import (
     above,
     clean_houses,
@@ -32,7 +32,7 @@ from domstat.sinks.tables import create_table, reload_table as reload_table_op,
 from domstat.sinks.tsv import read_result_lines, to_escaped_lines, write_escaped_tsv, write_result
 from domstat.sources.csv import header_columns
 from domstat.sources.tsv import check_field_count, decode_lines, read_escaped_tsv
-from domstat.workspace import new_folder
+from domstat.workspace import ensure_checkpoint_dir, new_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -223,6 +223,13 @@ def top_management_companies(spark, folder):
     return reports.top_management_companies(houses(spark, folder))
 
 
+def year_imputation_model(spark, folder):
+    rows = houses(spark, folder)
+    ensure_checkpoint_dir(spark)
+    model = imputation.fit_year_model(rows)
+    return imputation.impute_years(model, rows)
+
+
 def same_building_groups(spark, folder):
     return components.same_building_groups(houses(spark, folder))
 
