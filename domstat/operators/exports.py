@@ -81,28 +81,62 @@ def accepted_records(files: DataFrame, lines: DataFrame, n_fields: int = 12) ->
     )
 
 
-def version_history(records: DataFrame, key: str = "house_id", order=("exported_at", "file_name", "line_no"),
-                    time: str = "exported_at") -> DataFrame:
+def _same_values(values, left, right) -> F.Column:
+    """NULL-safe equality of two structs' fields."""
+    same = F.lit(True)
+    for c in values:
+        same = same & left[c].eqNullSafe(right[c])
+    return same
+
+
+def version_history(records: DataFrame, key: str = "house_id", chunk=("exported_at", "file_name"),
+                    position: str = "line_no") -> DataFrame:
     """Every distinct consecutive version of each key, with validity interval.
 
-    A record opens a new version when any other column differs (NULL equals
-    NULL) from the key's previous record; valid_to is the next version's
-    valid_from, NULL for the current one.
+    Records are ordered by (``chunk``, ``position``) within a key. A record
+    opens a new version when any other column differs (NULL equals NULL)
+    from the key's previous record; valid_from is its ``chunk[0]`` (export
+    time), valid_to the next version's valid_from, NULL for the current one.
+
+    Work is split in two levels so that a key with very many records is
+    not one task: windows run within each (key, file) chunk, and the links
+    between consecutive chunks of a key come from a table with one row per
+    chunk (first and last record of the chunk).
     """
     values = [c for c in HOUSE_COLUMNS if c != key]
-    recs = records.filter(F.col(key).isNotNull())
-    w = Window.partitionBy(key).orderBy(*order)
-    same = F.lit(True)
-    for c in values:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.row_number().over(w) == 1
-    versions = recs.withColumn("_new", first | ~same).filter(F.col("_new"))
-    wv = Window.partitionBy(key).orderBy(*order)
-    return versions.select(
+    ck = [key, *chunk]
+    recs = records.filter(F.col(key).isNotNull()).select(*ck, position, F.struct(*values).alias("v"))
+    w_in = Window.partitionBy(*ck).orderBy(position)
+    rows = recs.select("*", F.lag("v").over(w_in).alias("prev_v"))
+    # One row per chunk: its first and last record.
+    chunks = recs.groupBy(*ck).agg(
+        F.min_by("v", position).alias("first_v"), F.max_by("v", position).alias("last_v")
+    )
+    w_chunks = Window.partitionBy(key).orderBy(*chunk)
+    linked = chunks.select(
+        *ck, "first_v", F.lag("last_v").over(w_chunks).alias("before_v")
+    ).select(
+        *ck,
+        (F.col("before_v").isNull() | ~_same_values(values, F.col("first_v"), F.col("before_v"))).alias("first_new"),
+    )
+    flagged = rows.join(linked, ck).withColumn(
+        "new",
+        F.when(F.col("prev_v").isNull(), F.col("first_new")).otherwise(~_same_values(values, F.col("v"), F.col("prev_v"))),
+    )
+    versions = flagged.filter("new")
+    # A chunk's last version ends at the export time of the key's next chunk holding a version.
+    w_next = w_chunks.rowsBetween(1, Window.unboundedFollowing)
+    ends = (
+        versions.groupBy(*ck).agg(F.max(position).alias("last_pos"))
+        .select(*ck, "last_pos", F.first(chunk[0], ignorenulls=True).over(w_next).alias("next_from"))
+    )
+    w_ver = Window.partitionBy(*ck).orderBy(position)
+    with_next = versions.select("*", F.lead(position).over(w_ver).alias("next_version_pos"))
+    return with_next.join(ends, ck).select(
         key,
-        F.col(time).alias("valid_from"),
-        F.lead(time).over(wv).alias("valid_to"),
-        *values,
+        F.col(chunk[0]).alias("valid_from"),
+        F.when(F.col("next_version_pos").isNotNull(), F.col(chunk[0])).otherwise(F.col("next_from")).alias("valid_to"),
+        *[F.col("v")[c].alias(c) for c in values],
     )
 
 

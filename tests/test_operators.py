@@ -233,3 +233,37 @@ def test_jdbc_batches_rerun(spark):
 def test_normalize_headers(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int").toDF(" square ", "\tregion ")
     assert normalize_headers(df).columns == ["square", "region"]
+
+
+def test_version_history_against_brute_force(spark):
+    rnd = random.Random(9)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(600):
+        house = rnd.choice(["h1", "h1", "h1", "h2", "h3", None])  # h1 is a hot id
+        day = rnd.randint(0, 6)
+        file_name = f"f{day}{rnd.choice('ab')}"
+        square = rnd.choice([1.0, 2.0, None])
+        region = rnd.choice(["A", "B", None])
+        rows.append((house, t0 + dt.timedelta(days=day), file_name, i, square, region))
+    df = spark.createDataFrame(rows, "house_id string, exported_at timestamp, file_name string, line_no long, "
+                                     "square double, region string")
+    for c in HOUSE_COLUMNS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("string"))
+    expected = []
+    by_house = {}
+    for r in sorted((r for r in rows if r[0] is not None), key=lambda r: (r[0], r[1], r[2], r[3])):
+        by_house.setdefault(r[0], []).append(r)
+    for house, recs in by_house.items():
+        versions = []
+        prev = object()
+        for r in recs:
+            if (r[4], r[5]) != prev:
+                versions.append([house, r[1], None, r[4], r[5]])
+                prev = (r[4], r[5])
+        for a, b in zip(versions, versions[1:]):
+            a[2] = b[1]
+        expected += [tuple(v) for v in versions]
+    got = [tuple(r) for r in exports.version_history(df).select("house_id", "valid_from", "valid_to", "square", "region").collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
