@@ -25,13 +25,20 @@ LINE_SEPARATORS = {"CRLF": "\r\n", "LF": "\n", "CR": "\r"}
 
 
 def read_csv_records(spark: SparkSession, paths, encoding: str = "UTF-16", line_sep=None,
-                     columns=HOUSE_COLUMNS) -> DataFrame:
+                     columns=HOUSE_COLUMNS, splittable: bool = False) -> DataFrame:
     """All data records of the files, with their field counts.
 
     Columns: the text ``columns``, ``source_file`` (file name), ``record_seq``
     (increasing in file order within a file), ``field_count`` and
     ``record_text`` (the raw record, only kept when its field count is off).
     Missing paths raise an error.
+
+    By default a file is parsed by one task (``multiLine``), which is what
+    quoted line breaks require. When the producer guarantees that no field
+    holds the line separator, ``splittable=True`` reads large files in
+    parallel splits; it needs ``line_sep`` and an encoding with an explicit
+    byte order ('UTF-16LE' or 'UTF-16BE'), and ``record_seq`` then orders
+    records only within a split.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -39,10 +46,12 @@ def read_csv_records(spark: SparkSession, paths, encoding: str = "UTF-16", line_
         [T.StructField(c, T.StringType(), True) for c in columns]
         + [T.StructField(RECORD_COLUMN, T.StringType(), True)]
     )
+    if splittable and (not line_sep or encoding.upper() not in ("UTF-16LE", "UTF-16BE")):
+        raise ValueError("splittable reading needs line_sep and a UTF-16LE or UTF-16BE encoding")
     reader = (
         spark.read.schema(schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", not splittable)
         .option("encoding", encoding)
         .option("columnNameOfCorruptRecord", RECORD_COLUMN)
         .options(**CSV_RECORD_OPTIONS)
@@ -51,10 +60,11 @@ def read_csv_records(spark: SparkSession, paths, encoding: str = "UTF-16", line_
         reader = reader.option("lineSep", line_sep)
     df = reader.csv(list(paths))
     record = F.col(RECORD_COLUMN)
-    # Spark refuses a scan that reads only the raw-record column, and field
-    # counts are only checked while parsing, so one parsed column always
-    # stays in the scan through this always-true condition.
-    parsed = F.coalesce(F.length(F.col(columns[0])), F.lit(0)) >= 0
+    # Field counts are only checked when the parser tokenizes every column,
+    # and Spark refuses a scan that reads only the raw-record column, so all
+    # columns stay in the scan through this always-true condition (a 32-bit
+    # hash is never below the smallest 32-bit integer).
+    parsed = F.hash(*[F.col(c) for c in columns]) >= F.lit(-(2**31))
     return df.filter(parsed).select(
         *columns,
         F.col("_metadata.file_name").alias("source_file"),
@@ -65,9 +75,9 @@ def read_csv_records(spark: SparkSession, paths, encoding: str = "UTF-16", line_
 
 
 def read_csv(spark: SparkSession, paths, encoding: str = "UTF-16", line_sep=None,
-             columns=HOUSE_COLUMNS) -> DataFrame:
+             columns=HOUSE_COLUMNS, splittable: bool = False) -> DataFrame:
     """Accepted records as text columns plus ``source_file`` and ``record_seq``."""
-    records = read_csv_records(spark, paths, encoding, line_sep, columns)
+    records = read_csv_records(spark, paths, encoding, line_sep, columns, splittable)
     return records.filter(F.col("field_count") <= len(columns)).select(*columns, "source_file", "record_seq")
 
 

@@ -267,3 +267,20 @@ def test_version_history_against_brute_force(spark):
         expected += [tuple(v) for v in versions]
     got = [tuple(r) for r in exports.version_history(df).select("house_id", "valid_from", "valid_to", "square", "region").collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_csv_reader_rejects_long_records_in_both_modes(spark):
+    from domstat.sources.csv import read_csv
+
+    folder = new_folder(spark, "csv_modes").replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up export: header with padded names, quoted commas, one 3-field line, one short line.
+    lines = [" house_id ,b"] + [f'{i},"v, {i}"' for i in range(300)] + ["x,y,z", "short"]
+    path = os.path.join(folder, "export.csv")
+    with open(path, "wb") as fh:
+        fh.write(b"\xff\xfe" + "".join(line + "\r\n" for line in lines).encode("utf-16-le"))
+    for kwargs in ({"encoding": "UTF-16"}, {"encoding": "UTF-16LE", "splittable": True}):
+        df = read_csv(spark, path, line_sep="\r\n", columns=("house_id", "b"), **kwargs)
+        assert df.count() == 301
+        assert df.select("house_id").distinct().count() == 301
+        assert df.filter("house_id = 'short'").first().b is None
