@@ -20,7 +20,7 @@ from domstat.operators.cleaning import (
     above,
     clean_houses,
     conform,
-    decade_bucket,
+    decade_bucket as decade_of,
     normalize_missing as normalize_missing_op,
     with_decade,
     with_value,
@@ -29,7 +29,7 @@ from domstat.plans import jobs
 from domstat.schema import HOUSE_COLUMNS, HOUSES
 from domstat.sinks.jdbc import read_jdbc, write_jdbc
 from domstat.sinks.tables import create_table, reload_table as reload_table_op, write_sorted
-from domstat.sinks.tsv import read_result_lines, to_escaped_lines, write_escaped_tsv, write_result
+from domstat.sinks.tsv import read_result_lines, to_escaped_lines, write_escaped_tsv as write_lines, write_result
 from domstat.sources.csv import header_columns
 from domstat.sources.tsv import check_field_count, decode_lines, read_escaped_tsv
 from domstat.workspace import ensure_checkpoint_dir, new_folder
@@ -121,9 +121,9 @@ def cast_doubles(spark, folder):
     return raw.select(*out)
 
 
-def decade_bucket_query(spark, folder):
+def decade_bucket(spark, folder):
     return houses(spark, folder).select(
-        "house_id", "maintenance_year", decade_bucket(F.col("maintenance_year")).alias("decade")
+        "house_id", "maintenance_year", decade_of(F.col("maintenance_year")).alias("decade")
     )
 
 
@@ -240,17 +240,17 @@ def encode_escaped_tsv(spark, folder):
     return to_escaped_lines(houses(spark, folder))
 
 
-def write_escaped_tsv_query(spark, folder):
+def write_escaped_tsv(spark, folder):
     path = new_folder(spark, "staging")
     lines = to_escaped_lines(houses(spark, folder))
-    write_escaped_tsv(lines, path)
-    write_escaped_tsv(lines, path)
+    write_lines(lines, path)
+    write_lines(lines, path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def tsv_round_trip(spark, folder):
     path = new_folder(spark, "round_trip")
-    write_escaped_tsv(to_escaped_lines(houses(spark, folder)), path)
+    write_lines(to_escaped_lines(houses(spark, folder)), path)
     return read_escaped_tsv(spark, path)
 
 

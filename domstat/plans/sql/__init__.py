@@ -19,6 +19,9 @@ def statement(name: str) -> str:
     clean = (_HERE / "clean_house_rows.sql").read_text()
     if "houses" not in body.replace("house_rows", ""):
         return body
+    stripped = body.lstrip()
+    if stripped[:4].upper() == "WITH":
+        return f"WITH houses AS (\n{clean}\n),\n{stripped[4:].lstrip()}"
     return f"WITH houses AS (\n{clean}\n)\n{body}"
 
 
