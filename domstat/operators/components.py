@@ -1,7 +1,8 @@
 """Connected components of ids linked through shared keys.
 
-Ids and link keys form a bipartite graph. Every id starts with itself as its
-label; each round gives every key the smallest label among its ids, then every
+Ids and link keys form a bipartite graph. Keys held by a single id link
+nothing and are dropped first, so the rounds only carry ids that share a
+key. Every remaining id starts with itself as its label; each round gives every key the smallest label among its ids, then every
 id the smallest label among its keys, followed by one pointer-jumping step
 (label of the label) that halves long chains. Rounds repeat until no label
 changes, so the result is exact for any graph shape. All steps are
@@ -30,9 +31,12 @@ def connected_components(links: DataFrame, node: str = "node", key: str = "key",
         links.select(F.col(node).alias("node"), F.col(key).alias("key"))
         .filter(F.col("node").isNotNull() & F.col("key").isNotNull())
         .distinct()
-        .checkpoint()
     )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    # Only keys held by two or more nodes link anything; every other node is
+    # its own component, so the rounds run over the linked part alone.
+    shared = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("key")
+    pairs = pairs.join(shared, "key", "left_semi").checkpoint()
+    labels = pairs.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
     rounds = 0
     while True:
         rounds += 1
@@ -60,9 +64,14 @@ def connected_components(links: DataFrame, node: str = "node", key: str = "key",
         labels = jumped
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "node", F.col("label").alias("component"), "component_size"
+    linked = labels.join(labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")), "label")
+    return (
+        nodes.join(linked, "node", "left")
+        .select(
+            "node",
+            F.coalesce(F.col("label"), F.col("node")).alias("component"),
+            F.coalesce(F.col("component_size"), F.lit(1).cast("bigint")).alias("component_size"),
+        )
     )
 
 
