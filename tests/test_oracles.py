@@ -1,5 +1,7 @@
 """Each query against its DuckDB statement over the same Parquet tables."""
 
+import os
+
 import duckdb
 import pytest
 
@@ -13,19 +15,24 @@ ORDERED = {"top_regions", "top_localities", "top_houses_sql", "count_by_decade",
 TABLES = ("house_rows", "export_files", "export_lines", "staged_lines")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(statements()))
-def test_query_matches_duckdb(spark, duck, sf001, name):
+def test_query_matches_duckdb(spark, duck, folder, name):
     fn = getattr(queries, name)
-    df = fn(spark, sf001)
+    df = fn(spark, folder)
     got = [tuple(r) for r in df.collect()]
     expected = duck.execute(statements()[name]).fetchall()
     assert [c.lower() for c in df.columns] == [d[0].lower() for d in duck.description]
