@@ -19,8 +19,8 @@ def is_number_text(col: Column) -> Column:
 
 def to_double(col: Column) -> Column:
     """Decimal text to double; NULL when it is not a finite decimal number."""
-    text = F.regexp_extract(col, NUMBER_PATTERN, 1)
-    value = F.when(text != "", text.try_cast("double"))
+    # No match extracts '', which casts to NULL.
+    value = F.regexp_extract(col, NUMBER_PATTERN, 1).try_cast("double")
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

@@ -15,10 +15,14 @@ ESCAPES = (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
 
 
 def escape_text(col: Column) -> Column:
+    """Escaped text; values without any character to escape are passed through."""
     out = col
     for raw, escaped in ESCAPES:
         out = F.replace(out, F.lit(raw), F.lit(escaped))
-    return out
+    needs = F.lit(False)
+    for raw, _ in ESCAPES:
+        needs = needs | col.contains(raw)
+    return F.when(needs, out).otherwise(col)
 
 
 def unescape_field(col: Column) -> Column:
@@ -55,8 +59,10 @@ def format_double(col: Column) -> Column:
     mantissa = F.substring_index(s, "E", 1)
     exponent = F.substring_index(s, "E", -1).try_cast("int")
     sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    raw_digits = F.regexp_replace(mantissa, r"[-.]", "")
-    digits = F.regexp_replace(raw_digits, r"(?<=.)0+$", "")
+    # In exponent form the mantissa starts with a non-zero digit, so trimming
+    # trailing zeros leaves at least one digit.
+    raw_digits = F.replace(F.replace(mantissa, F.lit("-"), F.lit("")), F.lit("."), F.lit(""))
+    digits = F.rtrim(raw_digits, F.lit("0"))
     n = F.length(digits)
     int_len = exponent + 1
     big_plain = F.when(
