@@ -62,6 +62,23 @@ def quality_summary(raw: DataFrame, min_square: float = 60, tokens=MISSING_TOKEN
     )
 
 
+def quality_by_region(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+    """The quality summary per region of the cleaned rows, in one aggregation.
+
+    Regions compare exactly as text and NULL forms one group, so a region
+    whose exports are unusually dirty stands out.
+    """
+    typed = clean_columns(tokens)
+    empty = _all_null([missing_to_null(F.col(c), tokens) for c in EMPTY_ROW_COLUMNS])
+    return raw.groupBy(typed["region"].alias("region")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(empty).alias("empty_rows"),
+        F.count_if(invalid_year_flag(typed["maintenance_year"])).alias("invalid_years"),
+        F.count_if(_any_null([typed[c] for c in REQUIRED_COLUMNS])).alias("required_null_rows"),
+        F.count_if(typed["square"].isNull()).alias("null_area_rows"),
+    )
+
+
 def column_missing_profile(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Per column: raw NULLs, missing tokens, unparsable values and present values.
 

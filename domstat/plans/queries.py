@@ -66,6 +66,10 @@ def quality_summary(spark, folder):
     return quality.quality_summary(read_table(spark, folder, "house_rows"))
 
 
+def quality_by_region(spark, folder):
+    return quality.quality_by_region(read_table(spark, folder, "house_rows"))
+
+
 def column_missing_profile(spark, folder):
     return quality.column_missing_profile(read_table(spark, folder, "house_rows"))
 
