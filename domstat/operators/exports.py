@@ -14,6 +14,7 @@ from domstat.functions.csvtext import CSV_RECORD_OPTIONS, csv_field_count
 from domstat.functions.missing import missing_to_null
 from domstat.operators.cleaning import clean_column
 from domstat.schema import HOUSE_COLUMNS
+from domstat.workspace import ensure_checkpoint_dir
 
 RECORD_SCHEMA = ", ".join(f"`{c}` STRING" for c in HOUSE_COLUMNS)
 
@@ -140,6 +141,25 @@ def version_history(records: DataFrame, key: str = "house_id", chunk=("exported_
     )
 
 
+def _running_sum_by_block(rows: DataFrame, block, order, value: str, out: str) -> DataFrame:
+    """Running sum of ``value`` within each block in ``order``, without a per-block task.
+
+    Rows are range-partitioned on (block, order), so a large block spans
+    several partitions; each partition sums its own rows, and the totals of
+    the earlier partitions of the same block (a table with one row per block
+    and partition) are added as an offset.
+    """
+    keyed = rows.repartitionByRange(*block, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local_w = Window.partitionBy(*block, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.withColumn("_local", F.sum(value).over(local_w))
+    totals = keyed.groupBy(*block, "_part").agg(F.sum(value).alias("_total"))
+    before_w = Window.partitionBy(*block).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*block, "_part", F.coalesce(F.sum("_total").over(before_w), F.lit(0)).alias("_offset"))
+    return local.join(offsets, [*block, "_part"]).withColumn(out, F.col("_local") + F.col("_offset")).drop(
+        "_part", "_local", "_offset"
+    )
+
+
 def late_deliveries(files: DataFrame) -> DataFrame:
     """Deliveries that landed after a delivery of a later export had landed.
 
@@ -147,52 +167,48 @@ def late_deliveries(files: DataFrame) -> DataFrame:
     and landed_at(g) < landed_at(f): a two-dimensional dominance count,
     computed without pairing deliveries. Landing times (microseconds since
     the earliest landing) are split into dyadic blocks: the deliveries that
-    landed before f form at most one block per bit of f's landing time. For
-    each block, a running sum over exported_at (descending) counts the
-    deliveries exported later than f. This costs O(n log T) rows instead of
-    O(n^2) pairs.
+    landed before f form at most one block per bit of f's landing time. In
+    each block, a running sum over export times (descending) counts the
+    deliveries exported later than f. Deliveries and lookups are first
+    aggregated per (block, export time), and the running sums are computed
+    across partitions, so neither a large block nor a popular export time
+    lands in one task. The cost is O(n log T) rows instead of O(n^2) pairs.
     """
-    spark = files.sparkSession
+    ensure_checkpoint_dir(files.sparkSession)
     base = files.agg(F.min(F.unix_micros("landed_at")).alias("m")).first()["m"]
+    delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("exported_at")) / F.lit(1000000)).cast("bigint")
+    columns = ["file_id", "file_name", "exported_at", "landed_at"]
     if base is None:
-        return files.select(
-            "file_id", "file_name", "exported_at", "landed_at",
-            F.lit(0).cast("bigint").alias("overtaken_by"), F.lit(0).cast("bigint").alias("delay_seconds"),
-        ).limit(0)
+        return files.select(*columns, F.lit(0).cast("bigint").alias("overtaken_by"), delay.alias("delay_seconds")).limit(0)
     t = (F.unix_micros("landed_at") - F.lit(base)).alias("t")
     pts = files.select("file_id", t, F.unix_micros("exported_at").alias("e"))
     span = pts.agg(F.max("t")).first()[0]
-    bits = max(int(span).bit_length(), 1)
-    levels = F.sequence(F.lit(0), F.lit(bits - 1))
+    levels = F.sequence(F.lit(0), F.lit(max(int(span).bit_length(), 1) - 1))
     # Every delivery sits in one block per level.
     members = (
         pts.select(F.explode(levels).alias("lvl"), "t", "e")
         .select("lvl", F.expr("shiftright(t, lvl)").alias("blk"), "e")
         .groupBy("lvl", "blk", "e")
         .agg(F.count(F.lit(1)).alias("cnt"))
-        .select("lvl", "blk", "e", F.lit(1).alias("kind"), "cnt", F.lit(None).cast("bigint").alias("file_id"))
+        .select("lvl", "blk", "e", F.lit(1).alias("kind"), "cnt")
     )
     # Landed-before set of f: for each set bit l of t(f), block (t >> l) - 1 of level l.
-    queries = (
+    lookups = (
         pts.select("file_id", "t", "e", F.explode(levels).alias("lvl"))
         .filter(F.expr("shiftright(t, lvl)").bitwiseAND(F.lit(1)) == 1)
-        .select("lvl", (F.expr("shiftright(t, lvl)") - 1).alias("blk"), "e", F.lit(0).alias("kind"),
-                F.lit(0).cast("bigint").alias("cnt"), "file_id")
-    )
-    w = (Window.partitionBy("lvl", "blk").orderBy(F.col("e").desc(), F.col("kind").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = (
-        members.unionByName(queries)
-        .withColumn("later", F.sum("cnt").over(w))
-        .filter(F.col("kind") == 0)
-        .groupBy("file_id")
-        .agg(F.sum("later").alias("overtaken_by"))
+        .select("file_id", "lvl", (F.expr("shiftright(t, lvl)") - 1).alias("blk"), "e")
     )
-    delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("exported_at")) / F.lit(1000000)).cast("bigint")
+    distinct_lookups = lookups.select("lvl", "blk", "e").distinct().select(
+        "lvl", "blk", "e", F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("cnt")
+    )
+    # For equal export times the lookup sorts first, so only strictly later exports are counted.
+    summed = _running_sum_by_block(
+        members.unionByName(distinct_lookups), ["lvl", "blk"], [F.col("e").desc(), F.col("kind").asc()], "cnt", "later"
+    ).filter(F.col("kind") == 0).select("lvl", "blk", "e", "later")
+    counted = lookups.join(summed, ["lvl", "blk", "e"]).groupBy("file_id").agg(F.sum("later").alias("overtaken_by"))
     return (
         files.join(counted.filter(F.col("overtaken_by") > 0), "file_id")
-        .select("file_id", "file_name", "exported_at", "landed_at",
-                F.col("overtaken_by").cast("bigint"), delay.alias("delay_seconds"))
+        .select(*columns, F.col("overtaken_by").cast("bigint"), delay.alias("delay_seconds"))
     )
 
 
