@@ -3,7 +3,7 @@
 from pyspark.sql import types as T
 
 # The twelve registry columns, in table order. Loads and exports are
-# positional, so this order is part of the table's contract.
+# positional, so this order is part of the table's definition.
 HOUSE_COLUMNS = (
     "house_id",
     "latitude",
