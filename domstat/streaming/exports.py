@@ -9,6 +9,8 @@ the line ending looked up per file in a delivery manifest, then cleaned.
 
 Each job runs with the ``availableNow`` trigger: it processes every file
 that has landed, then stops, so it can be scheduled or run continuously.
+Micro-batches take up to ``files_per_batch`` files in landing (modification
+time) order; within a batch the results do not depend on file order.
 Writes are idempotent per micro-batch (a retried batch replaces its own
 output), which gives exactly-once results together with the checkpoint.
 """
@@ -39,6 +41,10 @@ def landed_paths(spark: SparkSession, landing_dir: str, pattern: str = "*.csv",
         .schema(BINARY_FILE)
         .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
+        # Remember every name taken in, however old its modification time, so a
+        # file landing with an old time stamp is still read (and a name is never
+        # read twice).
+        .option("maxFileAge", "36500d")
         .load(landing_dir)
         .select("path")
     )
@@ -71,7 +77,7 @@ def _run(query_builder, checkpoint: str):
 
 
 def run_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                      manifest: DataFrame = None, pattern: str = "*.csv") -> None:
+                      manifest: DataFrame = None, pattern: str = "*.csv", files_per_batch: int = 8) -> None:
     """Append the records of every newly landed file to the building table folder.
 
     Each micro-batch writes its own ``batch_id=N`` sub-folder, replacing it
@@ -83,7 +89,7 @@ def run_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, che
         if files:
             cleaned_records(spark, files).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
-    _run(landed_paths(spark, landing_dir, pattern).writeStream.foreachBatch(process), checkpoint)
+    _run(landed_paths(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(process), checkpoint)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -109,7 +115,8 @@ def run_region_counts(spark: SparkSession, table_dir: str, counts_dir: str, chec
 
 
 def run_snapshot_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                        manifest: DataFrame, buckets: int = 16, pattern: str = "*.csv") -> None:
+                        manifest: DataFrame, buckets: int = 16, pattern: str = "*.csv",
+                        files_per_batch: int = 8) -> None:
     """Merge newly landed files into the current building table keyed by house_id.
 
     For each id the current row comes from the latest export (exported_at
@@ -155,7 +162,7 @@ def run_snapshot_upsert(spark: SparkSession, landing_dir: str, table_dir: str, c
             .parquet(table_dir)
         )
 
-    _run(landed_paths(spark, landing_dir, pattern).writeStream.foreachBatch(process), checkpoint)
+    _run(landed_paths(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(process), checkpoint)
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
