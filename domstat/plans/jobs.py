@@ -7,7 +7,8 @@
    table emptied and reloaded sorted by (region, house_id), load audit out.
 3. ``top_houses_report_job``: SQL top-25 over the loaded table, saved as one
    tab-separated file with a header.
-4. ``houses_end_to_end_job``: 1, then 2 on its staging text, then 3.
+4. ``houses_pipeline`` / ``houses_end_to_end_job``: 1, then 2 on its
+   staging text, then 3.
 
 Any failed step raises, so the job fails; every output is replaced as a
 whole, so a rerun leaves the same results.
@@ -44,6 +45,10 @@ def house_reports(spark: SparkSession, raw: DataFrame, houses: DataFrame) -> dic
     }
 
 
+REPORTS = ("quality", "mean_year", "median_year", "top_regions", "top_localities", "max_area_per_region",
+           "min_area_per_region", "count_by_decade")
+
+
 def houses_report_job(spark: SparkSession, files, staging_path: str, reports_path: str) -> DataFrame:
     """Read, check, clean and report on export files; write the staging text.
 
@@ -122,9 +127,29 @@ def top_houses_report_job(spark: SparkSession, table: str, result_path: str, min
     return reports.top_houses(spark, spark.table(table), min_square, k)
 
 
+def houses_pipeline(spark: SparkSession, files, work: str, table: str) -> dict:
+    """The whole run, returning every output read back from where it was written.
+
+    Keys: 'houses' (cleaned rows, from the staging text), one key per report
+    of ``house_reports``, 'rejected_lines', 'load_audit', 'table' and
+    'top_houses'.
+    """
+    houses = houses_report_job(spark, files, f"{work}/staging", f"{work}/reports")
+    lines = spark.read.text(f"{work}/staging").withColumnRenamed("value", "line")
+    loaded = staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
+    top = top_houses_report_job(spark, table, f"{work}/result")
+    outputs = {"houses": houses}
+    for name in REPORTS:
+        outputs[name] = spark.read.parquet(f"{work}/reports/{name}")
+    outputs.update({
+        "rejected_lines": spark.read.parquet(f"{work}/rejects"),
+        "load_audit": spark.read.parquet(f"{work}/audit"),
+        "table": loaded,
+        "top_houses": top,
+    })
+    return outputs
+
+
 def houses_end_to_end_job(spark: SparkSession, files, work: str, table: str) -> DataFrame:
     """Exports in; reports and staging text out; table reloaded; top-25 file written."""
-    houses_report_job(spark, files, f"{work}/staging", f"{work}/reports")
-    lines = spark.read.text(f"{work}/staging").withColumnRenamed("value", "line")
-    staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
-    return top_houses_report_job(spark, table, f"{work}/result")
+    return houses_pipeline(spark, files, work, table)["top_houses"]

@@ -85,3 +85,12 @@ def test_end_to_end_writes_result_file(spark, exports):
 def test_missing_export_fails(spark):
     with pytest.raises(Exception):
         jobs.houses_report_job(spark, [("/nonexistent/export.csv", "LF")], "/tmp/none-a", "/tmp/none-b")
+
+
+def test_pipeline_returns_every_output(spark, exports):
+    work = new_folder(spark, "pipeline_test")
+    out = jobs.houses_pipeline(spark, exports, work, "houses_pipeline_test")
+    assert set(jobs.REPORTS) <= set(out)
+    assert out["houses"].count() == out["table"].count() == 10
+    assert out["rejected_lines"].count() == 0
+    assert out["top_houses"].count() == 4
