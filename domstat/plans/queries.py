@@ -269,21 +269,20 @@ def load_audit(spark, folder):
     return jobs.load_audit(read_table(spark, folder, "staged_lines"))
 
 
-def _staged_load(spark, folder):
+def _staged_load(spark, folder, runs: int = 1):
+    """Load the folder's staged lines into a fresh table ``runs`` times; returns (table, work folder)."""
     work = new_folder(spark, "staged_load")
     table = _unique_name("houses")
     lines = read_table(spark, folder, "staged_lines")
-    jobs.staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
+    for _ in range(runs):
+        jobs.staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
     return table, work
 
 
 def staged_load_job(spark, folder):
-    work = new_folder(spark, "staged_load")
-    table = _unique_name("houses")
-    lines = read_table(spark, folder, "staged_lines")
-    jobs.staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
-    # A rerun must leave the same rows.
-    return jobs.staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
+    # Loaded twice: a rerun must leave the same rows.
+    table, _ = _staged_load(spark, folder, runs=2)
+    return spark.table(table)
 
 
 def scan_table(spark, folder):
