@@ -45,6 +45,9 @@ def house_reports(spark: SparkSession, raw: DataFrame, houses: DataFrame) -> dic
     }
 
 
+# Rows of each report written to the log; the full report is in its table.
+PREVIEW_ROWS = 100
+
 REPORTS = ("quality", "mean_year", "median_year", "top_regions", "top_localities", "max_area_per_region",
            "min_area_per_region", "count_by_decade")
 
@@ -60,8 +63,10 @@ def houses_report_job(spark: SparkSession, files, staging_path: str, reports_pat
     try:
         houses = clean_houses(raw)
         for name, report in house_reports(spark, raw, houses).items():
+            # Reports are small (one row, top-k, per region or per decade): one file each.
             report.coalesce(1).write.mode("overwrite").parquet(f"{reports_path}/{name}")
-            log.info("report %s written", name)
+            shown = spark.read.parquet(f"{reports_path}/{name}").take(PREVIEW_ROWS)
+            log.info("report %s: %s", name, [row.asDict() for row in shown])
         write_escaped_tsv(to_escaped_lines(conform(houses)), staging_path)
     finally:
         raw.unpersist()
