@@ -202,32 +202,49 @@ def top_management_companies(houses: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def region_spelling_variants(raw: DataFrame) -> DataFrame:
-    """Region names that differ only in case or surrounding white space.
-
-    Counts per raw spelling are aggregated first, so the second step works on
-    one row per spelling.
+def spelling_variants(raw: DataFrame, column: str, key_name: str) -> DataFrame:
+    """Names that differ only in case or surrounding white space.
+
+    The key is the name trimmed of white space (Unicode) and lower-cased.
+    One row per key with two or more raw spellings: spellings, rows, and the
+    spelling with most rows (ties to the smaller text). Counts per raw
+    spelling are aggregated first, so the second step works on one row per
+    spelling.
     """
-    region = missing_to_null(F.col("region"))
+    name = missing_to_null(F.col(column))
     per_spelling = (
-        raw.select(region.alias("region"))
-        .filter(F.col("region").isNotNull())
-        .groupBy("region")
+        raw.select(name.alias("name"))
+        .filter(F.col("name").isNotNull())
+        .groupBy("name")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("region_key", F.lower(F.regexp_replace("region", r"(?U)^\s+|\s+$", "")))
+        .withColumn(key_name, F.lower(F.regexp_replace("name", r"(?U)^\s+|\s+$", "")))
     )
     return (
-        per_spelling.groupBy("region_key")
+        per_spelling.groupBy(key_name)
         .agg(
             F.count(F.lit(1)).alias("spellings"),
             F.sum("n").alias("rows"),
-            F.min(F.struct((-F.col("n")).alias("neg"), F.col("region").alias("r"))).alias("_main"),
+            F.min(F.struct((-F.col("n")).alias("neg"), F.col("name").alias("r"))).alias("_main"),
         )
         .filter(F.col("spellings") >= 2)
-        .select("region_key", "spellings", "rows", F.col("_main.r").alias("main_spelling"))
+        .select(key_name, "spellings", "rows", F.col("_main.r").alias("main_spelling"))
     )
 
 
+def region_spelling_variants(raw: DataFrame) -> DataFrame:
+    """Region names written in several ways that differ only in case or white space."""
+    return spelling_variants(raw, "region", "region_key")
+
+
+def locality_spelling_variants(raw: DataFrame) -> DataFrame:
+    """Locality names written in several ways that differ only in case or white space.
+
+    Localities are compared across regions, as the name alone is what the
+    locality rankings group by.
+    """
+    return spelling_variants(raw, "locality_name", "locality_key")
+
+
 # A description states the construction year as four digits followed by this phrase.
 STATED_YEAR_PATTERN = r"(\d{4}) года постройки"
 

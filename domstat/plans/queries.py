@@ -90,6 +90,10 @@ def region_spelling_variants(spark, folder):
     return reports.region_spelling_variants(read_table(spark, folder, "house_rows"))
 
 
+def locality_spelling_variants(spark, folder):
+    return reports.locality_spelling_variants(read_table(spark, folder, "house_rows"))
+
+
 def description_year_mismatch(spark, folder):
     return reports.description_year_mismatch(houses(spark, folder))
 
