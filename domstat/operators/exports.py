@@ -90,14 +90,15 @@ def _same_values(values, left, right) -> F.Column:
     return same
 
 
-def version_history(records: DataFrame, key: str = "house_id", chunk=("exported_at", "file_name"),
-                    position: str = "line_no") -> DataFrame:
-    """Every distinct consecutive version of each key, with validity interval.
+def version_flags(records: DataFrame, key: str = "house_id", chunk=("exported_at", "file_name"),
+                  position: str = "line_no") -> DataFrame:
+    """Records with a non-NULL key, flagged ``new`` when they open a version.
 
-    Records are ordered by (``chunk``, ``position``) within a key. A record
-    opens a new version when any other column differs (NULL equals NULL)
-    from the key's previous record; valid_from is its ``chunk[0]`` (export
-    time), valid_to the next version's valid_from, NULL for the current one.
+    Records are ordered by (``chunk``, ``position``) within a key; a record
+    opens a version when any other column differs (NULL equals NULL) from
+    the key's previous record, and ``first`` marks the key's first record.
+    Columns: key, chunk columns, position, ``v`` (struct of the other
+    columns), ``new`` and ``first``.
 
     Work is split in two levels so that a key with very many records is
     not one task: windows run within each (key, file) chunk, and the links
@@ -118,18 +119,35 @@ def version_history(records: DataFrame, key: str = "house_id", chunk=("exported_
         *ck, "first_v", F.lag("last_v").over(w_chunks).alias("before_v")
     ).select(
         *ck,
+        F.col("before_v").isNull().alias("first_chunk"),
         (F.col("before_v").isNull() | ~_same_values(values, F.col("first_v"), F.col("before_v"))).alias("first_new"),
     )
-    flagged = rows.join(linked, ck).withColumn(
-        "new",
-        F.when(F.col("prev_v").isNull(), F.col("first_new")).otherwise(~_same_values(values, F.col("v"), F.col("prev_v"))),
+    starts = F.col("prev_v").isNull()
+    return rows.join(linked, ck).select(
+        *ck, position, "v",
+        F.when(starts, F.col("first_new")).otherwise(~_same_values(values, F.col("v"), F.col("prev_v"))).alias("new"),
+        (starts & F.col("first_chunk")).alias("first"),
     )
-    versions = flagged.filter("new")
+
+
+def version_history(records: DataFrame, key: str = "house_id", chunk=("exported_at", "file_name"),
+                    position: str = "line_no") -> DataFrame:
+    """Every distinct consecutive version of each key, with validity interval.
+
+    A version opens as in ``version_flags``; valid_from is its ``chunk[0]``
+    (export time), valid_to the next version's valid_from, NULL for the
+    current one. The next version is found within the chunk, else in the
+    key's next chunk holding a version, again through a one-row-per-chunk
+    table.
+    """
+    values = [c for c in HOUSE_COLUMNS if c != key]
+    ck = [key, *chunk]
+    versions = version_flags(records, key, chunk, position).filter("new")
     # A chunk's last version ends at the export time of the key's next chunk holding a version.
-    w_next = w_chunks.rowsBetween(1, Window.unboundedFollowing)
+    w_next = Window.partitionBy(key).orderBy(*chunk).rowsBetween(1, Window.unboundedFollowing)
     ends = (
         versions.groupBy(*ck).agg(F.max(position).alias("last_pos"))
-        .select(*ck, "last_pos", F.first(chunk[0], ignorenulls=True).over(w_next).alias("next_from"))
+        .select(*ck, F.first(chunk[0], ignorenulls=True).over(w_next).alias("next_from"))
     )
     w_ver = Window.partitionBy(*ck).orderBy(position)
     with_next = versions.select("*", F.lead(position).over(w_ver).alias("next_version_pos"))
@@ -141,6 +159,22 @@ def version_history(records: DataFrame, key: str = "house_id", chunk=("exported_
     )
 
 
+def export_change_summary(records: DataFrame, key: str = "house_id") -> DataFrame:
+    """Per export: records, records of new ids, records changing an id, unchanged records.
+
+    A record of a new id is the id's first record; a changing record opens
+    a later version; the rest repeat the id's previous values. The three
+    counts sum to the export's records with an id.
+    """
+    flags = version_flags(records, key)
+    return flags.groupBy("file_name", "exported_at").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("first")).alias("new_houses"),
+        F.count_if(F.col("new") & ~F.col("first")).alias("changed_houses"),
+        F.count_if(~F.col("new")).alias("unchanged_records"),
+    )
+
+
 def _running_sum_by_block(rows: DataFrame, block, order, value: str, out: str) -> DataFrame:
     """Running sum of ``value`` within each block in ``order``, without a per-block task.
 

@@ -357,6 +357,11 @@ def redelivered_files(spark, folder):
     return exports.redelivered_files(read_table(spark, folder, "export_files"), read_table(spark, folder, "export_lines"))
 
 
+def export_change_summary(spark, folder):
+    recs = exports.accepted_records(read_table(spark, folder, "export_files"), read_table(spark, folder, "export_lines"))
+    return exports.export_change_summary(recs)
+
+
 def house_version_history(spark, folder):
     recs = exports.accepted_records(read_table(spark, folder, "export_files"), read_table(spark, folder, "export_lines"))
     return exports.version_history(recs)

@@ -284,3 +284,32 @@ def test_csv_reader_rejects_long_records_in_both_modes(spark):
         assert df.count() == 301
         assert df.select("house_id").distinct().count() == 301
         assert df.filter("house_id = 'short'").first().b is None
+
+
+def test_export_change_summary_against_brute_force(spark):
+    rnd = random.Random(13)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(400):
+        day = rnd.randint(0, 5)
+        rows.append((rnd.choice(["h1", "h1", "h2", "h3", "h4", None]), t0 + dt.timedelta(days=day), f"f{day}", i,
+                     rnd.choice([1.0, 2.0])))
+    df = spark.createDataFrame(rows, "house_id string, exported_at timestamp, file_name string, line_no long, square double")
+    for c in HOUSE_COLUMNS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("string"))
+    expected = {}
+    prev = {}
+    for r in sorted((r for r in rows if r[0] is not None), key=lambda r: (r[1], r[2], r[3])):
+        e = expected.setdefault(r[2], [0, 0, 0, 0])
+        e[0] += 1
+        if r[0] not in prev:
+            e[1] += 1
+        elif prev[r[0]] != r[4]:
+            e[2] += 1
+        else:
+            e[3] += 1
+        prev[r[0]] = r[4]
+    got = {r.file_name: [r.records, r.new_houses, r.changed_houses, r.unchanged_records]
+           for r in exports.export_change_summary(df).collect()}
+    assert got == expected
