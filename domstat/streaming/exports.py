@@ -11,8 +11,9 @@ Each job runs with the ``availableNow`` trigger: it processes every file
 that has landed, then stops, so it can be scheduled or run continuously.
 Micro-batches take up to ``files_per_batch`` files in landing (modification
 time) order; within a batch the results do not depend on file order.
-Writes are idempotent per micro-batch (a retried batch replaces its own
-output), which gives exactly-once results together with the checkpoint.
+Writes are idempotent per micro-batch (a replayed batch leaves completed
+output alone and replaces incomplete output), which gives exactly-once
+results together with the checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,13 @@ def cleaned_records(spark: SparkSession, files) -> DataFrame:
     )
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to ``folder`` completed (its _SUCCESS marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _run(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -80,14 +88,19 @@ def run_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, che
                       manifest: DataFrame = None, pattern: str = "*.csv", files_per_batch: int = 8) -> None:
     """Append the records of every newly landed file to the building table folder.
 
-    Each micro-batch writes its own ``batch_id=N`` sub-folder, replacing it
-    when the batch is retried.
+    Each micro-batch writes its own ``batch_id=N`` sub-folder. A batch
+    replayed after a stop is skipped when its folder was completely written,
+    and rewritten otherwise, so readers never see a record twice.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        target = f"{table_dir}/batch_id={batch_id}"
+        if _committed(spark, target):
+            # A replayed batch whose output is complete: keep the files readers may already have seen.
+            return
         files = _batch_files(batch, manifest)
         if files:
-            cleaned_records(spark, files).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+            cleaned_records(spark, files).write.mode("overwrite").parquet(target)
 
     _run(landed_paths(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(process), checkpoint)
 
