@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from domstat.operators.cleaning import conform
 from domstat.operators.quality import required_null_flag
-from domstat.schema import HOUSES, HOUSES_DDL, REQUIRED_COLUMNS, SORT_KEY
+from domstat.schema import HOUSES_DDL, REQUIRED_COLUMNS, SORT_KEY
 
 
 class RequiredColumnError(ValueError):

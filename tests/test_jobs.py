@@ -3,11 +3,10 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from domstat.operators.cleaning import clean_houses
 from domstat.plans import jobs
-from domstat.schema import HOUSE_COLUMNS, RAW_HOUSES
+from domstat.schema import RAW_HOUSES
 from domstat.sinks.tsv import read_result_lines
 from domstat.workspace import new_folder
 
