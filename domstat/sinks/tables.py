@@ -1,5 +1,7 @@
 """The managed building table: create, fully reload, store sorted."""
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,15 @@ class RequiredColumnError(ValueError):
     """Rows with NULL in a required column were found in strict mode."""
 
 
+TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
+
+
 def create_table(spark: SparkSession, name: str, location: str, ddl: str = HOUSES_DDL) -> None:
     """Create the typed Parquet table at ``location`` if it does not exist."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
+    if not TABLE_NAME.match(name):
+        raise ValueError(f"not a table name: {name!r}")
+    where = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{where}'")
 
 
 def sorted_by_key(df: DataFrame, keys=SORT_KEY) -> DataFrame:

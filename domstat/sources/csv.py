@@ -89,6 +89,8 @@ def read_export_files(spark: SparkSession, files, encoding: str = "UTF-16", colu
     'LF' or None (detect). Files are read in one scan per line ending.
     With ``accepted=False`` the result holds all records with field counts.
     """
+    if not files:
+        raise ValueError("no export files to read")
     by_sep = {}
     for path, line_end in files:
         by_sep.setdefault(LINE_SEPARATORS.get(line_end) if line_end else None, []).append(path)
