@@ -16,7 +16,6 @@ whole, so a rerun leaves the same results.
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from domstat.sinks.tables import create_table, reload_table
 from domstat.sinks.tsv import to_escaped_lines, write_escaped_tsv, write_result
 from domstat.sources.csv import read_export_files
 from domstat.sources.tsv import decode_lines, decoded_columns, field_count, read_escaped_tsv
+from domstat.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,24 +52,27 @@ REPORTS = ("quality", "mean_year", "median_year", "top_regions", "top_localities
            "min_area_per_region", "count_by_decade")
 
 
-def houses_report_job(spark: SparkSession, files, staging_path: str, reports_path: str) -> DataFrame:
+def houses_report_job(spark: SparkSession, files, staging_path: str, reports_path: str,
+                      records_path: str = None) -> DataFrame:
     """Read, check, clean and report on export files; write the staging text.
 
-    ``files`` is a list of (path, line_end). Returns the cleaned rows, read
-    back from the staging text written by this run.
+    ``files`` is a list of (path, line_end). The parsed records are written
+    once as Parquet (``records_path``, by default a new folder under the
+    session's work directory): the CSV files are parsed a single time, the
+    reports read only the columns they need, and a lost executor costs a
+    re-read of Parquet rather than of the exports. Returns the cleaned rows,
+    read back from the staging text written by this run.
     """
-    raw = read_export_files(spark, files).select(*HOUSES.names)
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        houses = clean_houses(raw)
-        for name, report in house_reports(spark, raw, houses).items():
-            # Reports are small (one row, top-k, per region or per decade): one file each.
-            report.coalesce(1).write.mode("overwrite").parquet(f"{reports_path}/{name}")
-            shown = spark.read.parquet(f"{reports_path}/{name}").take(PREVIEW_ROWS)
-            log.info("report %s: %s", name, [row.asDict() for row in shown])
-        write_escaped_tsv(to_escaped_lines(conform(houses)), staging_path)
-    finally:
-        raw.unpersist()
+    records_path = records_path or new_folder(spark, "export_records")
+    read_export_files(spark, files).select(*HOUSES.names).write.mode("overwrite").parquet(records_path)
+    raw = spark.read.parquet(records_path)
+    houses = clean_houses(raw)
+    for name, report in house_reports(spark, raw, houses).items():
+        # Reports are small (one row, top-k, per region or per decade): one file each.
+        report.coalesce(1).write.mode("overwrite").parquet(f"{reports_path}/{name}")
+        shown = spark.read.parquet(f"{reports_path}/{name}").take(PREVIEW_ROWS)
+        log.info("report %s: %s", name, [row.asDict() for row in shown])
+    write_escaped_tsv(to_escaped_lines(conform(houses)), staging_path)
     return read_escaped_tsv(spark, staging_path)
 
 
@@ -139,7 +142,7 @@ def houses_pipeline(spark: SparkSession, files, work: str, table: str) -> dict:
     of ``house_reports``, 'rejected_lines', 'load_audit', 'table' and
     'top_houses'.
     """
-    houses = houses_report_job(spark, files, f"{work}/staging", f"{work}/reports")
+    houses = houses_report_job(spark, files, f"{work}/staging", f"{work}/reports", f"{work}/records")
     lines = spark.read.text(f"{work}/staging").withColumnRenamed("value", "line")
     loaded = staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
     top = top_houses_report_job(spark, table, f"{work}/result")
