@@ -15,6 +15,7 @@ whole, so a rerun leaves the same results.
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,9 @@ def house_reports(spark: SparkSession, raw: DataFrame, houses: DataFrame) -> dic
 # Rows of each report written to the log; the full report is in its table.
 PREVIEW_ROWS = 100
 
+# Reports written at the same time.
+REPORT_THREADS = 4
+
 REPORTS = ("quality", "mean_year", "median_year", "top_regions", "top_localities", "max_area_per_region",
            "min_area_per_region", "count_by_decade")
 
@@ -67,11 +71,19 @@ def houses_report_job(spark: SparkSession, files, staging_path: str, reports_pat
     read_export_files(spark, files).select(*HOUSES.names).write.mode("overwrite").parquet(records_path)
     raw = spark.read.parquet(records_path)
     houses = clean_houses(raw)
-    for name, report in house_reports(spark, raw, houses).items():
+
+    def write_report(item):
+        name, report = item
         # Reports are small (one row, top-k, per region or per decade): one file each.
         report.coalesce(1).write.mode("overwrite").parquet(f"{reports_path}/{name}")
         shown = spark.read.parquet(f"{reports_path}/{name}").take(PREVIEW_ROWS)
         log.info("report %s: %s", name, [row.asDict() for row in shown])
+
+    # The reports are independent jobs over the same records; submitting them
+    # from several threads lets Spark run them side by side. Any failure is
+    # raised here and fails the job.
+    with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+        list(pool.map(write_report, house_reports(spark, raw, houses).items()))
     write_escaped_tsv(to_escaped_lines(conform(houses)), staging_path)
     return read_escaped_tsv(spark, staging_path)
 
