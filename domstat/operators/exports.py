@@ -91,30 +91,35 @@ def _same_values(values, left, right) -> F.Column:
 
 
 def version_flags(records: DataFrame, key: str = "house_id", chunk=("exported_at", "file_name"),
-                  position: str = "line_no") -> DataFrame:
+                  position: str = "line_no", block_lines: int = 65536) -> DataFrame:
     """Records with a non-NULL key, flagged ``new`` when they open a version.
 
     Records are ordered by (``chunk``, ``position``) within a key; a record
     opens a version when any other column differs (NULL equals NULL) from
     the key's previous record, and ``first`` marks the key's first record.
-    Columns: key, chunk columns, position, ``v`` (struct of the other
-    columns), ``new`` and ``first``.
+    Columns: key, chunk columns, ``_block``, position, ``v`` (struct of the
+    other columns), ``new`` and ``first``.
 
     Work is split in two levels so that a key with very many records is
-    not one task: windows run within each (key, file) chunk, and the links
-    between consecutive chunks of a key come from a table with one row per
-    chunk (first and last record of the chunk).
+    not one task: windows run within each (key, file, block of
+    ``block_lines`` positions) chunk, and the links between consecutive
+    chunks of a key come from a table with one row per chunk (first and
+    last record of the chunk).
     """
     values = [c for c in HOUSE_COLUMNS if c != key]
-    ck = [key, *chunk]
-    recs = records.filter(F.col(key).isNotNull()).select(*ck, position, F.struct(*values).alias("v"))
+    order = [*chunk, "_block"]
+    ck = [key, *order]
+    recs = records.filter(F.col(key).isNotNull()).select(
+        key, *chunk, F.floor(F.col(position) / F.lit(block_lines)).alias("_block"), position,
+        F.struct(*values).alias("v"),
+    )
     w_in = Window.partitionBy(*ck).orderBy(position)
     rows = recs.select("*", F.lag("v").over(w_in).alias("prev_v"))
     # One row per chunk: its first and last record.
     chunks = recs.groupBy(*ck).agg(
         F.min_by("v", position).alias("first_v"), F.max_by("v", position).alias("last_v")
     )
-    w_chunks = Window.partitionBy(key).orderBy(*chunk)
+    w_chunks = Window.partitionBy(key).orderBy(*order)
     linked = chunks.select(
         *ck, "first_v", F.lag("last_v").over(w_chunks).alias("before_v")
     ).select(
@@ -131,7 +136,7 @@ def version_flags(records: DataFrame, key: str = "house_id", chunk=("exported_at
 
 
 def version_history(records: DataFrame, key: str = "house_id", chunk=("exported_at", "file_name"),
-                    position: str = "line_no") -> DataFrame:
+                    position: str = "line_no", block_lines: int = 65536) -> DataFrame:
     """Every distinct consecutive version of each key, with validity interval.
 
     A version opens as in ``version_flags``; valid_from is its ``chunk[0]``
@@ -141,10 +146,11 @@ def version_history(records: DataFrame, key: str = "house_id", chunk=("exported_
     table.
     """
     values = [c for c in HOUSE_COLUMNS if c != key]
-    ck = [key, *chunk]
-    versions = version_flags(records, key, chunk, position).filter("new")
+    order = [*chunk, "_block"]
+    ck = [key, *order]
+    versions = version_flags(records, key, chunk, position, block_lines).filter("new")
     # A chunk's last version ends at the export time of the key's next chunk holding a version.
-    w_next = Window.partitionBy(key).orderBy(*chunk).rowsBetween(1, Window.unboundedFollowing)
+    w_next = Window.partitionBy(key).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
     ends = (
         versions.groupBy(*ck).agg(F.max(position).alias("last_pos"))
         .select(*ck, F.first(chunk[0], ignorenulls=True).over(w_next).alias("next_from"))

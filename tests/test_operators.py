@@ -267,6 +267,9 @@ def test_version_history_against_brute_force(spark):
         expected += [tuple(v) for v in versions]
     got = [tuple(r) for r in exports.version_history(df).select("house_id", "valid_from", "valid_to", "square", "region").collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+    # Tiny blocks split every file into many chunks; the answer must not change.
+    small = exports.version_history(df, block_lines=3).select("house_id", "valid_from", "valid_to", "square", "region")
+    assert sorted((tuple(r) for r in small.collect()), key=str) == sorted(expected, key=str)
 
 
 def test_csv_reader_rejects_long_records_in_both_modes(spark):
