@@ -19,7 +19,6 @@ results together with the checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from domstat.operators.cleaning import clean_columns
 from domstat.schema import HOUSE_COLUMNS, HOUSES
@@ -71,11 +70,16 @@ def cleaned_records(spark: SparkSession, files) -> DataFrame:
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def _committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` completed (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return _exists(spark, f"{folder}/_SUCCESS")
 
 
 def _run(query_builder, checkpoint: str):
@@ -156,12 +160,11 @@ def run_snapshot_upsert(spark: SparkSession, landing_dir: str, table_dir: str, c
                 "house_id", "exported_at", "file_name", F.col("record_seq").alias("_seq"), *values,
             )
         )
-        touched = [r.bucket for r in recs.select("bucket").distinct().collect()]
-        try:
+        candidates = recs
+        if _exists(spark, table_dir):
+            touched = [r.bucket for r in recs.select("bucket").distinct().collect()]
             current = spark.read.parquet(table_dir).filter(F.col("bucket").isin(touched))
             candidates = recs.unionByName(current.select(*recs.columns))
-        except AnalysisException:
-            candidates = recs
         best = F.max(F.struct("exported_at", "file_name", "_seq", *values)).alias("v")
         merged = (
             candidates.groupBy("bucket", "house_id").agg(best)
