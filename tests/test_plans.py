@@ -52,7 +52,7 @@ def test_filter_pushed_to_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,0)]" in plan
 
 
-def test_checks_share_one_scan(spark, sf001):
+def test_quality_summary_scans_once(spark, sf001):
     plan = plan_of(queries.quality_summary(spark, sf001))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
 
