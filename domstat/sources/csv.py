@@ -81,6 +81,17 @@ def read_csv(spark: SparkSession, paths, encoding: str = "UTF-16", line_sep=None
     return records.filter(F.col("field_count") <= len(columns)).select(*columns, "source_file", "record_seq")
 
 
+def manifest_files(manifest: DataFrame, folder: str, name: str = "file_name", line_end: str = "line_end"):
+    """(path, line_end) of every file a delivery manifest lists, once per file name.
+
+    Only the manifest's file metadata reaches the Spark driver, never file
+    contents; the list feeds ``read_export_files``.
+    """
+    rows = manifest.select(name, line_end).dropDuplicates([name]).orderBy(name).collect()
+    base = folder.rstrip("/")
+    return [(f"{base}/{r[0]}", r[1]) for r in rows]
+
+
 def read_export_files(spark: SparkSession, files, encoding: str = "UTF-16", columns=HOUSE_COLUMNS,
                       accepted: bool = True) -> DataFrame:
     """Read export files whose line endings are known.

@@ -93,3 +93,12 @@ def test_pipeline_returns_every_output(spark, exports):
     assert out["houses"].count() == out["table"].count() == 10
     assert out["rejected_lines"].count() == 0
     assert out["top_houses"].count() == 4
+
+
+def test_manifest_files_lists_each_name_once(spark):
+    from domstat.sources.csv import manifest_files
+
+    manifest = spark.createDataFrame(
+        [("b.csv", "LF"), ("a.csv", "CRLF"), ("a.csv", "CRLF")], "file_name string, line_end string"
+    )
+    assert manifest_files(manifest, "/landing/") == [("/landing/a.csv", "CRLF"), ("/landing/b.csv", "LF")]
