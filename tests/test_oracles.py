@@ -10,7 +10,7 @@ from domstat.plans.sql import statements
 
 from helpers import rows_of, same_multiset
 
-ORDERED = {"top_regions", "top_localities", "top_houses_sql", "count_by_decade", "max_area_per_region",
+ORDERED = {"top_regions", "top_localities", "top_houses_sql", "top_houses_report_job", "count_by_decade", "max_area_per_region",
            "min_area_per_region", "sorted_preview", "top_management_companies"}
 TABLES = ("house_rows", "export_files", "export_lines", "staged_lines")
 
