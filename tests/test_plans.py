@@ -75,3 +75,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     ok, extra, missing = same_multiset(*results)
     assert ok, (extra, missing)
+
+
+@pytest.mark.parametrize("name", ["clean_house_rows", "cast_integers", "cast_doubles", "parse_locale_decimal",
+                                  "scan_escaped_tsv", "quality_summary", "encode_escaped_tsv"])
+def test_results_do_not_depend_on_ansi_mode(spark, sf001, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    results = []
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results.append([tuple(r) for r in getattr(queries, name)(spark, sf001).collect()])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    ok, extra, missing = same_multiset(*results)
+    assert ok, (extra, missing)
