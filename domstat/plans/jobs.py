@@ -144,7 +144,7 @@ def top_houses_report_job(spark: SparkSession, table: str, result_path: str, min
              F.col("locality_name").asc_nulls_last(), F.col("address").asc_nulls_last(),
              F.col("maintenance_year").asc_nulls_last(), F.col("population").asc_nulls_last()]
     write_result(top, result_path, order)
-    return reports.top_houses(spark, spark.table(table), min_square, k)
+    return top
 
 
 def houses_pipeline(spark: SparkSession, files, work: str, table: str) -> dict:
