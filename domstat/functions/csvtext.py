@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double-quoted section with doubled quotes inside. Possessive quantifiers
+# A field that opens with a quote, after white space at most, with doubled
+# quotes inside; quotes further on in a field are text. Possessive quantifiers
 # keep the regex engine from recursing on long quoted descriptions.
-QUOTED_SECTION = r'"[^"]*+(?:""[^"]*+)*+"'
+QUOTED_SECTION = r'(?<=^|,)[ \t]*"[^"]*+(?:""[^"]*+)*+"'
 
 # Options that make Spark's CSV parser read registry records: quoted fields
 # with doubled quotes, white space before a field (including a tab before an

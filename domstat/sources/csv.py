@@ -12,6 +12,8 @@ A record with more fields than the table is rejected, never truncated; one
 with fewer gets NULL for the missing fields.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,25 +94,58 @@ def manifest_files(manifest: DataFrame, folder: str, name: str = "file_name", li
     return [(f"{base}/{r[0]}", r[1]) for r in rows]
 
 
+def file_columns(spark: SparkSession, paths, columns=HOUSE_COLUMNS) -> dict[str, tuple[str, ...]]:
+    """Column names of each UTF-16 file, in the order of its header, trimmed.
+
+    Only a file's first line starts with a byte-order mark, so one cheap text
+    scan finds all headers. A file without a header, or whose header lacks one
+    of ``columns``, raises an error that names it.
+    """
+    raw = F.col("value").cast("binary")
+    heads = (
+        spark.read.text(list(paths), lineSep="\n")
+        .select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"), raw.alias("head"))
+        .filter(F.hex(F.substring("head", 1, 2)).isin("FFFE", "FEFF")).collect()
+    )
+    found = {}
+    for row in heads:
+        text = bytes(row["head"]).decode("utf-16", "ignore")
+        found[_plain_path(row["path"])] = tuple(name.strip(" \t\r\"") for name in text.split(","))
+    out = {}
+    for path in paths:
+        names = found.get(_plain_path(path), ())
+        if missing := [c for c in columns if c not in names]:
+            raise ValueError(f"{path}: the header lacks {', '.join(missing)}")
+        out[path] = names
+    return out
+
+
+def _plain_path(path: str) -> str:
+    """A path without its scheme and host."""
+    return re.sub(r"^[A-Za-z][\w+.-]*:(?://[^/]*)?", "", path)
+
+
 def read_export_files(spark: SparkSession, files, encoding: str = "UTF-16", columns=HOUSE_COLUMNS,
                       accepted: bool = True) -> DataFrame:
     """Read export files whose line endings are known.
 
     ``files`` is a list of (path, line_end) pairs, line_end being 'CRLF',
-    'LF' or None (detect). Files are read in one scan per line ending.
+    'LF' or None (detect). Columns are taken by their header names. Files are
+    read in one scan per line ending and column order.
     With ``accepted=False`` the result holds all records with field counts.
     """
     if not files:
         raise ValueError("no export files to read")
-    by_sep = {}
+    orders = file_columns(spark, [path for path, _ in files], columns)
+    groups = {}
     for path, line_end in files:
-        by_sep.setdefault(LINE_SEPARATORS.get(line_end) if line_end else None, []).append(path)
+        sep = LINE_SEPARATORS.get(line_end) if line_end else None
+        groups.setdefault((sep or "", orders[path]), []).append(path)
     reads = []
-    for sep, group in sorted(by_sep.items(), key=lambda kv: kv[0] or ""):
-        if accepted:
-            reads.append(read_csv(spark, group, encoding, sep, columns))
-        else:
-            reads.append(read_csv_records(spark, group, encoding, sep, columns))
+    for (sep, order), group in sorted(groups.items()):
+        read = read_csv if accepted else read_csv_records
+        found = read(spark, group, encoding, sep or None, order)
+        reads.append(found.select(*columns, *[c for c in found.columns if c not in order]))
     out = reads[0]
     for r in reads[1:]:
         out = out.unionByName(r)
