@@ -50,11 +50,15 @@ def format_double(col: Column) -> Column:
     Plain notation with at least one fractional digit (2661.1, 60.0, -12.5)
     for magnitudes in [1e-4, 1e16); exponent form otherwise (1e+16, 2.5e-05).
     Built from Spark's own double-to-string cast, rearranged with string
-    functions. On Java 17 that cast gives one or two extra digits for a few
-    values of magnitude 1e16 and above or subnormal ones; the text still
-    reads back as the same double.
+    functions. That cast can give digits too many for very large and very
+    small values, so there the first of 15, 16 and 17 significant digits that
+    reads back as the same double is taken.
     """
     s = col.cast("string")
+    size = F.abs(col)
+    for places in (16, 15, 14):
+        digits = F.format_string(f"%.{places}E", col)
+        s = F.when(((size >= 1e16) | (size < 1e-290)) & (size > 0) & (size < float("inf")) & (digits.try_cast("double") == col), digits).otherwise(s)
     sci = s.contains("E")
     mantissa = F.substring_index(s, "E", 1)
     exponent = F.substring_index(s, "E", -1).try_cast("int")
