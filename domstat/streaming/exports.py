@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from domstat.operators.cleaning import clean_columns
 from domstat.schema import HOUSE_COLUMNS, HOUSES
 from domstat.sources.csv import read_export_files
-from domstat.workspace import ensure_checkpoint_dir
 
 INGESTED = T.StructType(
     [T.StructField("file_name", T.StringType())] + list(HOUSES.fields) + [T.StructField("record_seq", T.LongType())]
@@ -82,6 +81,17 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return _exists(spark, f"{folder}/_SUCCESS")
 
 
+def _complete(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Completely written sub-folders ``<prefix>=N`` by their number, in order."""
+    if not _exists(spark, folder):
+        return {}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [entry.getPath().getName() for entry in listed]
+    numbers = sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{prefix}="))
+    return {n: f"{folder}/{prefix}={n}" for n in numbers if _committed(spark, f"{folder}/{prefix}={n}")}
+
+
 def _run(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -113,74 +123,73 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(INGESTED).parquet(table_dir)
 
 
-def run_region_counts(spark: SparkSession, table_dir: str, counts_dir: str, checkpoint: str) -> None:
-    """Keep running record counts per region over the ingested building table.
+def run_region_counts(spark: SparkSession, table_dir: str, counts_dir: str) -> None:
+    """Bring the record counts per region up to date with the ingested building table.
 
-    A stateful streaming aggregation over the table folder; the counts live
-    in the checkpointed state, and each trigger rewrites the counts table.
+    Each completely ingested batch has its own set of counts, written once
+    and named like the batch, so a stop at any point neither loses nor repeats
+    records, and a run reads only the batches that are new.
     """
-    counts = (
-        spark.readStream.schema(INGESTED).parquet(table_dir)
-        .groupBy("region")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    counted = _complete(spark, counts_dir, "batch_id")
+    for number, folder in _complete(spark, table_dir, "batch_id").items():
+        if number not in counted:
+            spark.read.schema(INGESTED).parquet(folder).groupBy("region").agg(
+                F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(f"{counts_dir}/batch_id={number}")
+
+
+def read_region_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Records per region over all counted batches."""
+    folders = list(_complete(spark, counts_dir, "batch_id").values())
+    rows = spark.read.schema("region string, count bigint")
+    rows = rows.parquet(*folders) if folders else spark.createDataFrame([], "region string, count bigint")
+    return rows.groupBy("region").agg(F.sum("count").alias("count"))
+
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_dir)
+SNAPSHOT_VALUES = [c for c in HOUSE_COLUMNS if c != "house_id"]
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """Of each house_id the row of the latest export, then file name, then record."""
+    best = F.max(F.struct("exported_at", "file_name", "_seq", *SNAPSHOT_VALUES)).alias("v")
+    return rows.groupBy("house_id").agg(best).select("house_id", "v.*")
 
 
 def run_snapshot_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                        manifest: DataFrame, buckets: int = 16, pattern: str = "*.csv",
-                        files_per_batch: int = 8) -> None:
+                        manifest: DataFrame, pattern: str = "*.csv", files_per_batch: int = 8) -> None:
     """Merge newly landed files into the current building table keyed by house_id.
 
     For each id the current row comes from the latest export (exported_at
     from the manifest), ties to the greater file name, then to the later
     record in the file; a late file therefore never replaces newer data.
-    The table is partitioned into hash buckets of the id: a micro-batch
-    rewrites only the buckets its ids fall in (dynamic partition overwrite),
-    after materialising the merge with a reliable checkpoint.
+
+    A micro-batch only writes its own latest row for each id, under
+    ``changes``. At the end of the run all new changes are merged once with
+    the current version of the table into a new version, which readers take up
+    when it is complete. Versions and changes are never altered, so a stop at
+    any point loses nothing; merging a change twice gives the same table.
+    Older ones can be removed at any time the job is not running.
     """
-    ensure_checkpoint_dir(spark)
-    values = [c for c in HOUSE_COLUMNS if c != "house_id"]
     exported = manifest.groupBy("file_name").agg(F.min("exported_at").alias("exported_at"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = _batch_files(batch, manifest)
-        if not files:
-            return
-        recs = (
-            cleaned_records(spark, files)
-            .filter(F.col("house_id").isNotNull())
-            .join(exported, "file_name")
-            .select(
-                F.pmod(F.xxhash64("house_id"), F.lit(buckets)).cast("int").alias("bucket"),
-                "house_id", "exported_at", "file_name", F.col("record_seq").alias("_seq"), *values,
-            )
-        )
-        candidates = recs
-        if _exists(spark, table_dir):
-            touched = [r.bucket for r in recs.select("bucket").distinct().collect()]
-            current = spark.read.parquet(table_dir).filter(F.col("bucket").isin(touched))
-            candidates = recs.unionByName(current.select(*recs.columns))
-        best = F.max(F.struct("exported_at", "file_name", "_seq", *values)).alias("v")
-        merged = (
-            candidates.groupBy("bucket", "house_id").agg(best)
-            .select("bucket", "house_id", "v.exported_at", "v.file_name", "v._seq", *[f"v.{c}" for c in values])
-            .checkpoint()
-        )
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_dir)
-        )
+        target = f"{table_dir}/changes/batch_id={batch_id}"
+        files = [] if _committed(spark, target) else _batch_files(batch, manifest)
+        if files:
+            rows = cleaned_records(spark, files).filter(F.col("house_id").isNotNull()).join(exported, "file_name")
+            _latest_rows(rows.withColumnRenamed("record_seq", "_seq")).write.mode("overwrite").parquet(target)
 
     _run(landed_paths(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(process), checkpoint)
+    versions = _complete(spark, f"{table_dir}/versions", "version")
+    changes = _complete(spark, f"{table_dir}/changes", "batch_id")
+    merged = max(versions, default=-1)
+    new = [folder for number, folder in changes.items() if number > merged]
+    if new:
+        # A version is named after the last change in it.
+        rows = spark.read.parquet(*new, *([versions[merged]] if versions else []))
+        _latest_rows(rows).write.mode("overwrite").parquet(f"{table_dir}/versions/version={max(changes)}")
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    values = [c for c in HOUSE_COLUMNS if c != "house_id"]
-    return spark.read.parquet(table_dir).select("house_id", "exported_at", *values)
+    """The latest complete version of the building table."""
+    versions = _complete(spark, f"{table_dir}/versions", "version")
+    return spark.read.parquet(versions[max(versions)]).select("house_id", "exported_at", *SNAPSHOT_VALUES)
