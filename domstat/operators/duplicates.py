@@ -27,8 +27,10 @@ def duplicate_house_ids(raw: DataFrame, key: str = "house_id", columns=HOUSE_COL
     Records are compared after the missing-token rule, all columns as text.
     """
     norm = normalize_missing(raw.select(*columns)).filter(F.col(key).isNotNull())
+    # A missing field is left out of the JSON text, so it differs from any text.
+    version = F.sha2(F.to_json(F.struct(*columns)), 256)
     return (
-        norm.groupBy(*columns)
+        norm.select(key, version.alias("_version")).groupBy(key, "_version")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy(key)
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))

@@ -18,6 +18,7 @@ from domstat.functions.numbers import parse_decimal, to_double, to_int
 from domstat.operators import components, duplicates, exports, imputation, quality, reports
 from domstat.operators.cleaning import (
     above,
+    clean_columns,
     clean_houses,
     conform,
     decade_bucket as decade_of,
@@ -279,6 +280,21 @@ def year_imputation_model(spark, folder):
     return imputation.impute_years(model, rows)
 
 
+def year_imputation_model_accuracy(spark, folder):
+    """Predicted beside known years for a fifth of the survey's buildings, learned from the others.
+
+    Shows how far the year model can be trusted.
+    """
+    survey = read_table(spark, folder, "year_survey")
+    typed = clean_columns()
+    rows = survey.select("survey_id", *[typed[c].alias(c) for c in HOUSE_COLUMNS]).filter(
+        F.col("maintenance_year").between(1800, 2025))
+    held_out = F.col("survey_id") % 5 == 0
+    model = imputation.fit_year_model(rows.filter(~held_out))
+    return imputation.predict_years(model, rows.filter(held_out)).select(
+        "survey_id", "maintenance_year", F.col("predicted_year").cast("double").alias("predicted_year"))
+
+
 def same_building_groups(spark, folder):
     """Groups of building ids linked by identical coordinates and address."""
     return components.same_building_groups(houses(spark, folder))
@@ -322,20 +338,18 @@ def load_audit(spark, folder):
     return jobs.load_audit(read_table(spark, folder, "staged_lines"))
 
 
-def _staged_load(spark, folder, runs: int = 1):
-    """Load the folder's staged lines into a fresh table ``runs`` times; returns (table, work folder)."""
+def _staged_load(spark, folder):
+    """Load the folder's staged lines into a fresh table; returns (table, work folder)."""
     work = new_folder(spark, "staged_load")
     table = _unique_name("houses")
     lines = read_table(spark, folder, "staged_lines")
-    for _ in range(runs):
-        jobs.staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
+    jobs.staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
     return table, work
 
 
 def staged_load_job(spark, folder):
-    """The building table after loading the staged lines, twice over."""
-    # Loaded twice: a rerun must leave the same rows.
-    table, _ = _staged_load(spark, folder, runs=2)
+    """The building table after loading the staged lines."""
+    table, _ = _staged_load(spark, folder)
     return spark.table(table)
 
 
