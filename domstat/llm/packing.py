@@ -14,10 +14,11 @@ A NULL text counts as empty and is packed as its end token alone. An empty
 table gives an empty result. Equal rows are packed once each.
 """
 
+import json
 import os
+from array import array
 from bisect import bisect_left, insort
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from domstat.workspace import ensure_checkpoint_dir
 
 #: Rows of one size that are ranked together.
 SHARE_ROWS = 100_000
-#: Words whose ids a task remembers; then it starts anew.
+#: Words whose ids a task remembers; the frequent ones come early.
 REMEMBERED = 500_000
 
 
@@ -35,26 +36,37 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     """Token ids of each document, cut into pieces of at most ``length``.
 
     ``tokenizer`` is the path of a tokenizer file whose tokens never span white
-    space. Returns doc_id, piece, start, length and tokens (little-endian
+    space or join punctuation to letters. Returns doc_id, piece, start, length and tokens (little-endian
     unsigned 32-bit ids).
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
+    lowercase = "Lowercase" in json.dumps(json.loads(definition).get("normalizer"))
 
     def encoded(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model, known = Tokenizer.from_str(definition), {"": b""}
-        end = np.array([end_id], "<u4").tobytes()
+        model, known = Tokenizer.from_str(definition), {b"": b""}
+        end = array("I", [end_id]).tobytes()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = (text or "").replace("\n", " ").split(" ")
-                if new := list(set(words).difference(known)):
-                    if len(known) > REMEMBERED:
-                        known, new = {"": b""}, list(set(words) - {""})
-                    for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                        known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join([*map(known.__getitem__, words), end])
+                data = (text or "").encode()
+                # Capitals share the entry of small letters, unless that could make a special token.
+                words = (data if b"<|" in data or not lowercase else data.lower()).replace(b"\n", b" ").split(b" ")
+                rare = {}
+                if new := set(words).difference(known):
+                    # A full stop or comma after a letter is a token of its own, so the word before it serves both.
+                    ended = {w for w in new if w[-1:] in b".," and w[-2:-1].isalpha()}
+                    plain = list(((new - ended) | {w[:-1] for w in ended} | {b".", b","}).difference(known))
+                    found = model.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
+                    fresh = {w: array("I", f.ids).tobytes() for w, f in zip(plain, found, strict=True)}
+                    for w in ended:
+                        fresh[w] = b"".join(fresh[part] if part in fresh else known[part] for part in (w[:-1], w[-1:]))
+                    if len(known) < REMEMBERED:
+                        known |= fresh
+                    else:
+                        rare = fresh
+                ids = b"".join([known[w] if w in known else rare[w] for w in words] if rare else map(known.__getitem__, words)) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     tokens = ids[at:at + 4 * length]
                     out.append((doc_id, piece, at // 4, len(tokens) // 4, tokens))
