@@ -34,7 +34,7 @@ LEAST_LOG_RATIO = 2.5
 THRESHOLDS = (1, 2, 3, 4, 5, 6, 8)
 #: Characters that words lack, so that the carrier matches nothing but itself.
 CARRIER = b"#~8{]<5$^}2&[@>7%|3"
-#: Words whose difference a task remembers; then it starts anew.
+#: Words whose difference a task remembers; the frequent ones come early.
 REMEMBERED = 400_000
 WORD = re.compile(r"\w+")
 
@@ -65,12 +65,11 @@ class ToxicityModel:
     def features(self, texts: pd.Series) -> np.ndarray:
         out = np.empty((len(texts), len(THRESHOLDS) + 3))
         for i, text in enumerate(texts):
-            if len(self._known) > REMEMBERED:
-                self._known.clear()
             words, known = WORD.findall((text or "").lower()), self._known
-            for word in set(words).difference(known):
-                known[word] = self.difference(word)
-            found = np.fromiter((known[w] for w in words), np.int64, len(words)) if words else np.zeros(1, np.int64)
+            fresh = {word: self.difference(word) for word in set(words).difference(known)}
+            if len(known) < REMEMBERED:
+                known |= fresh
+            found = np.array([known[w] if w in known else fresh[w] for w in words] or [0])
             n = len(found)
             out[i, :-3] = [np.log((found >= k).sum() + 0.5) - np.log(n + 1) for k in THRESHOLDS]
             out[i, -3:] = found.mean(), found.max(), np.log(n)
