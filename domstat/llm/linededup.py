@@ -11,7 +11,8 @@ whole documents are copied across sites.
 Lines are compared exactly, by a 64-bit hash. Lines of white space always
 stay. Documents without a site share one. A NULL text stays NULL, and a text
 whose lines all go becomes empty; no document is dropped. Rows that repeat a
-document are treated alike.
+document are treated alike. A column of the documents named ``removed_lines``
+is replaced.
 """
 
 from pyspark.sql import DataFrame
@@ -62,12 +63,15 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, site: str = "sourc
         .agg(F.collect_set("position").alias("positions"))
         .select("of_doc", "of_text", "positions")
     )
-    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "positions")
-    return (
-        docs.join(removed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left")
-        .withColumn("removed_lines", F.coalesce(F.size("positions"), F.lit(0)))
-        .withColumn("_lines", F.when(F.col("removed_lines") > 0, F.split("text", "\n")))
-        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text"))
-                    .otherwise(F.array_join(F.transform(stay, lambda i: F.col("_lines")[i]), "\n")))
-        .drop("of_doc", "of_text", "positions", "_lines")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("removed.of_doc")) & (F.xxhash64("docs.text") == F.col("removed.of_text"))
+    split = (
+        docs.alias("docs").join(removed.alias("removed"), same, "left")
+        .select(F.struct("docs.*").alias("doc"), F.col("removed.positions").alias("positions"))
+        .withColumn("lines", F.when(F.col("positions").isNotNull(), F.split("doc.text", "\n")))
     )
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
+    text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(
+        F.array_join(F.transform(stay, lambda i: F.col("lines")[i]), "\n"))
+    return split.select(
+        *[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if c != "removed_lines"],
+        F.when(F.col("positions").isNull(), 0).otherwise(F.size("positions")).alias("removed_lines"))

@@ -14,7 +14,8 @@ reruns choose the same documents.
 Sizes are words; a NULL text has none. Documents without a source are a source
 of their own. Rows that repeat a doc_id are taken together. A source that no
 weight is given for, or a weight that is NULL or not above zero, gives nothing.
-An empty table gives an empty result.
+An empty table gives an empty result. Columns of the documents that are named
+like an added one are replaced.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,10 @@ from domstat.workspace import ensure_checkpoint_dir
 
 #: Hash ranges in which a source's sizes are added up before its threshold is sought within one.
 CELLS = 4096
+#: A table of sources up to this size is sent to every task; a larger one is joined in shares.
+BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 16 << 20
+SHARES = 64
 
 
 def word_count(text: Column | str) -> Column:
@@ -84,8 +89,18 @@ def mixed(docs: DataFrame, weights: DataFrame, total: float | None = None, max_e
     )
     chosen = filled.join(thresholds, same, "left").select(
         F.col("source").alias("of"), "source_size", "target", "whole", "last").checkpoint()
-    return (
-        docs.join(chosen, same, "left").withColumn("size", word_count("text"))
-        .withColumn("times", (F.col("whole") + F.when(at <= F.col("last"), 1).otherwise(0)).cast("int"))
-        .drop("of", "whole", "last")
-    )
+    return with_sources(docs, chosen, at).select(
+        *[F.col(f"docs.`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "times")],
+        word_count("docs.text").alias("size"), "chosen.source_size", "chosen.target",
+        (F.col("chosen.whole") + F.when(at <= F.col("chosen.last"), 1).otherwise(0)).cast("int").alias("times"))
+
+
+def with_sources(docs: DataFrame, chosen: DataFrame, at: Column) -> DataFrame:
+    """Join each document with the row of its source; many documents of one source spread over all tasks."""
+    size = chosen.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("of")).alias("bytes")).first()
+    same = F.col("docs.source").eqNullSafe(F.col("chosen.of"))
+    if size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES:
+        return docs.alias("docs").join(F.broadcast(chosen).alias("chosen"), same, "left")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+    return docs.alias("docs").join(
+        chosen.withColumn("share", shares).alias("chosen"), same & (F.pmod(at, F.lit(SHARES)) == F.col("chosen.share")), "left")

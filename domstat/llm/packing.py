@@ -84,7 +84,8 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
-    pieces = pieces.checkpoint()
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = pieces.select("doc_id", "piece", "length", F.struct(*columns).alias("row")).checkpoint()
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     places = spark.createDataFrame(
         best_fit(counts, length), "length long, first_rank long, items long, per_sequence long, first_sequence long, first_offset long")
@@ -102,7 +103,7 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     rank = F.col("rank") - F.col("first_rank")
     placed = ranked.join(places, "length").filter((rank >= 0) & (rank < F.col("items")))
     return placed.select(
-        *pieces.columns,
+        "row.*",
         (F.col("first_sequence") + F.floor(rank / F.col("per_sequence"))).alias("sequence_id"),
         (F.col("first_offset") + rank % F.col("per_sequence") * F.col("length")).alias("offset"),
     )

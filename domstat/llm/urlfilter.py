@@ -10,7 +10,8 @@ entry that fits decides.
 The filter never exceeds ``MOST_BLOCKS`` blocks (8 MB), whatever the list's
 length; a longer list only lets more keys through to the join. URLs that are
 NULL or have no ``://`` have an empty host and path. A URL that no entry fits
-is allowed. Equal rows are judged once each.
+is allowed. Equal rows are judged once each. Columns of the pages that are
+named like an added one are replaced.
 """
 
 import numpy as np
@@ -77,19 +78,22 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     lengths = [r[0] for r in listed.select(F.length("prefix")).distinct().collect()]
     table = bloom_filter(listed.select(key.alias("key")).distinct())
 
-    rows = pages.withColumn("host", host(url)).withColumn("path", path(url)).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rows = pages.select(
+        F.struct("*").alias("page"), host(url).alias("host"), path(url).alias("path"), F.monotonically_increasing_id().alias("row")).checkpoint()
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     fitting = F.filter(F.array(*[F.lit(n) for n in sorted(lengths)]).cast("array<int>"), lambda n: n <= F.length("path"))
     keys = (
-        rows.select("_row", "path", F.explode(suffixes).alias("suffix"), fitting.alias("lengths"))
-        .select("_row", "path", "suffix", F.explode("lengths").alias("n"))
-        .select("_row", "suffix", F.expr("substring(path, 1, n)").alias("prefix"))
+        rows.select("row", "path", F.explode(suffixes).alias("suffix"), fitting.alias("lengths"))
+        .select("row", "path", "suffix", F.explode("lengths").alias("n"))
+        .select("row", "suffix", F.expr("substring(path, 1, n)").alias("prefix"))
     )
     rank = F.struct(F.length("suffix") + F.length("prefix"), F.col("verdict"), F.concat("suffix", "prefix"))
     best = (
         keys.filter(may_hold(table, key)).join(listed, ["suffix", "prefix"])
-        .groupBy("_row").agg(F.max(rank).alias("best"))
-        .select("_row", F.col("best.col3").alias("rule"), F.col("best.verdict").alias("verdict"))
+        .groupBy("row").agg(F.max(rank).alias("best"))
+        .select("row", F.col("best.col3").alias("rule"), F.col("best.verdict").alias("verdict"))
     )
-    return rows.join(best, "_row", "left").drop("_row").withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
+    return rows.join(best, "row", "left").select(
+        *[F.col(f"page.`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")],
+        "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))

@@ -135,3 +135,27 @@ def test_classifiers_learn_and_cope_without_labels(spark, sf001):
         mean = {r[label]: r["s"] for r in scored.groupBy(label).agg(F.avg("score").alias("s")).collect()}
         assert mean[1] > mean[0] + 0.2
         assert docs.limit(3).select(fit(docs, labels.limit(0)).score("text")).count() == 3
+
+
+def test_columns_of_equal_names_are_replaced(spark):
+    docs = spark.createDataFrame([(i, f"own {i}\nshared", f"s{i}") for i in range(12)], DOCS)
+    clashing = docs.withColumns({c: F.lit("theirs") for c in (
+        "positions", "lines", "removed_lines", "of", "target", "size", "last", "source_size", "row", "label", "fingerprint", "share")})
+    second = remove_shared_lines(clashing).orderBy("doc_id").collect()[1]
+    assert (second.text, second.removed_lines, second.lines) == ("own 1", 1, "theirs")
+    mix = mixing.mixed(clashing, docs.select("source", F.lit(1).alias("weight"))).collect()
+    assert {(r.size, r.source_size, r.target, r.times, r.last) for r in mix} == {(3, 3, 3.0, 1, "theirs")}
+    assert simhash.keep_one(clashing).columns == clashing.columns
+    pieces = clashing.select("doc_id", F.lit(0).alias("piece"), F.lit(9).cast("long").alias("length"), "share", F.lit("theirs").alias("rank"), F.lit("x").alias("offset"))
+    assert {(r.share, r["rank"]) for r in packing.pack(pieces, 20).filter("offset in (0, 9)").collect()} == {("theirs", "theirs")}
+    pages = clashing.select("row", F.lit("http://a.org/x").alias("url"), F.lit("theirs").alias("rule"), F.lit("theirs").alias("suffix"))
+    rules = spark.createDataFrame([("org", "/", "block")], "host string, path string, verdict string")
+    assert {tuple(r) for r in urlfilter.judge(pages, rules).collect()} == {("theirs", "http://a.org/x", "theirs", "a.org", "/x", "org/", "block")}
+
+
+def test_many_sources_are_joined_in_shares(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "a b c", f"s{i % 5}" if i % 5 else None) for i in range(100)], DOCS)
+    weights = docs.select("source").distinct().withColumn("weight", F.coalesce(F.length("source"), F.lit(1)))
+    small = sorted(map(tuple, mixing.mixed(docs, weights).collect()), key=str)
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", 0)
+    assert sorted(map(tuple, mixing.mixed(docs, weights).collect()), key=str) == small
