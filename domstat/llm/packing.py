@@ -30,6 +30,8 @@ from domstat.workspace import ensure_checkpoint_dir
 SHARE_ROWS = 100_000
 #: Words whose ids a task remembers; the frequent ones come early.
 REMEMBERED = 500_000
+#: Bytes of tokens that a task hands on at once.
+HANDED_ON = 4 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -41,14 +43,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
+    columns = ["doc_id", "piece", "start", "length", "tokens"]
     lowercase = "Lowercase" in json.dumps(json.loads(definition).get("normalizer"))
 
     def encoded(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model, known = Tokenizer.from_str(definition), {b"": b""}
         end = array("I", [end_id]).tobytes()
+        out, held = [], 0
         for batch in batches:
-            out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 data = (text or "").encode()
                 # Capitals share the entry of small letters, unless that could make a special token.
@@ -70,11 +73,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     tokens = ids[at:at + 4 * length]
                     out.append((doc_id, piece, at // 4, len(tokens) // 4, tokens))
-            frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "tokens"])
-            yield frame.astype({"doc_id": "Int64"})
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        encoded, "doc_id long, piece int, start long, length long, tokens binary")
+                held += len(ids)
+                if held > HANDED_ON:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+
+    # As text, ids stay exact beside missing ones.
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        encoded, "doc_id string, piece int, start long, length long, tokens binary").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:

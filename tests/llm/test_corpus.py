@@ -75,6 +75,21 @@ def test_best_fit_places_every_piece(spark):
     assert packing.pack(pieces.limit(0), 50).count() == 0
 
 
+def test_pieces_hold_the_tokenizer_s_ids(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "HANDED_ON", 100)
+    texts = ["Hello, world.  Two\nlines\t!", None, "", "naïve Ünïcode 1.5 " * 50, "a.b, c.. ,"]
+    ids = [2**60 + 1, None, 2, 3, 4]
+    rows = packing.token_pieces(spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string").coalesce(1), path, 40).collect()
+    for doc_id, text in zip(ids, texts, strict=True):
+        pieces = sorted((r.piece, r.start, r.length, bytes(r.tokens)) for r in rows if r.doc_id == doc_id)
+        want = [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 0]
+        assert np.frombuffer(b"".join(p[3] for p in pieces), "<u4").tolist() == want
+        assert [p[1] for p in pieces] == list(range(0, len(want), 40)) and all(p[2] <= 40 for p in pieces)
+
+
 def test_top_k_equals_brute_force(spark):
     r = np.random.default_rng(2)
     x = r.normal(size=(300, 8))
