@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from domstat.functions.missing import missing_to_null
 from domstat.functions.numbers import parse_decimal, to_double, to_int
-from domstat.operators import components, duplicates, exports, imputation, quality, reports
+from domstat.operators import components, duplicates, exports, geography, imputation, quality, reconciliation, reports
 from domstat.operators.cleaning import (
     above,
     clean_columns,
@@ -300,6 +300,16 @@ def same_building_groups(spark, folder):
     return components.same_building_groups(houses(spark, folder))
 
 
+def map_density_cells(spark, folder):
+    """Buildings, their area and mean year per map cell at eleven zoom levels, for heat maps."""
+    return geography.density_cells(houses(spark, folder))
+
+
+def misplaced_buildings(spark, folder):
+    """Buildings over 50 km from the centre of their locality, as wrong geocoding leaves them."""
+    return geography.misplaced(houses(spark, folder))
+
+
 # Staged text and loading.
 
 def encode_escaped_tsv(spark, folder):
@@ -338,6 +348,12 @@ def load_audit(spark, folder):
     return jobs.load_audit(read_table(spark, folder, "staged_lines"))
 
 
+def load_reconciliation(spark, folder):
+    """Buildings missing, extra or changed in the staged load, compared with the registry."""
+    return reconciliation.load_differences(
+        houses(spark, folder), decode_lines(read_table(spark, folder, "staged_lines"), HOUSES))
+
+
 def _staged_load(spark, folder):
     """Load the folder's staged lines into a fresh table; returns (table, work folder)."""
     work = new_folder(spark, "staged_load")

@@ -12,6 +12,8 @@ from helpers import rows_of, same_multiset
 
 ORDERED = {"top_regions", "top_localities", "top_houses_sql", "top_houses_report_job", "count_by_decade", "max_area_per_region",
            "min_area_per_region", "sorted_preview", "top_management_companies"}
+# Sums and distances whose last digits depend on the order of the arithmetic.
+DIGITS = {"map_density_cells": 5, "misplaced_buildings": 5}
 TABLES = ("house_rows", "export_files", "export_lines", "staged_lines")
 
 
@@ -39,5 +41,5 @@ def test_query_matches_duckdb(spark, duck, folder, name):
     if name in ORDERED:
         assert rows_of(got) == rows_of(expected)
     else:
-        ok, extra, missing = same_multiset(got, expected)
+        ok, extra, missing = same_multiset(got, expected, DIGITS.get(name, 9))
         assert ok, (extra, missing)
