@@ -10,9 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domstat.llm.alignment import Vocabularies, align, with_link_counts
+from domstat.llm.divergence import audit
 from domstat.llm.linededup import remove_shared_lines
 from domstat.llm.packing import pack, token_pieces
 from domstat.llm.quality import fit_quality
+from domstat.llm.sharding import shard
 from domstat.llm.simhash import near_duplicates
 from domstat.llm.topk import integer_vectors, top_k
 from domstat.llm.toxicity import fit_toxicity
@@ -95,3 +98,40 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """
     vectors = integer_vectors(_table(spark, folder, "embeddings"), scale=256)
     return top_k(vectors.filter(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far sources of one language lie apart in their words, and which terms set each apart.
+
+    Returns lang, source, part (pair or term), item (another source or a
+    term), value in billionths, and rank. Terms count if 30 documents of the
+    language hold them; 50 are listed for each source.
+    """
+    return audit(_table(spark, folder, "documents"), min_docs=30, top_terms=50)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, to carry over embeddings or labels by token.
+
+    The files byte_bpe_50k.json and piece_bpe_32k.model are looked for in the
+    folder that the environment variable TOKENIZER_DIR names. Returns doc_id,
+    numbers of tokens, groups and links, n_best, count_sum, and a digest of
+    the groups.
+    """
+    vocabularies = Vocabularies(*(os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    aligned = align(_table(spark, folder, "documents"), vocabularies).withColumn("groups_sha256", digest).drop("groups")
+    return with_link_counts(aligned, vocabularies).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of documents that hold equally many bytes, for workers that read one shard each.
+
+    Returns doc_id, size, text_crc32, law (``bytes``: what the shards have in
+    common), shard, slot (place in the shard) and grown_shard (always NULL:
+    another number of shards deals all documents anew).
+    """
+    return shard(_table(spark, folder, "documents"), shards=8).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
