@@ -74,12 +74,82 @@ def accepted_records(files: DataFrame, lines: DataFrame, n_fields: int = 12) ->
     one = files.groupBy("file_name").agg(
         F.min("file_id").alias("file_id"), F.min("exported_at").alias("exported_at")
     )
+    return delivery_records(one, lines, n_fields).drop("file_id")
+
+
+def delivery_records(deliveries: DataFrame, lines: DataFrame, n_fields: int = 12) -> DataFrame:
+    """Cleaned records of the given deliveries: their columns, line_no and the twelve typed columns."""
     d = data_lines(lines).filter(~F.col("blank") & (F.col("field_count") <= n_fields))
-    rec = d.join(one, "file_id").select("file_name", "exported_at", "line_no", parse_record(F.col("text")).alias("r"))
-    return rec.select(
-        "file_name", "exported_at", "line_no",
-        *[clean_column(c, F.col("r")[c]).alias(c) for c in HOUSE_COLUMNS],
+    rec = d.join(deliveries, "file_id").select(*deliveries.columns, "line_no", parse_record(F.col("text")).alias("r"))
+    return rec.select(*deliveries.columns, "line_no", *[clean_column(c, F.col("r")[c]).alias(c) for c in HOUSE_COLUMNS])
+
+
+def delivery_ledger(files: DataFrame, lines: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Per delivery: how many records were written and arrived, and whether it may enter the building table.
+
+    ``manifests`` (file_name, records) says how many records each export was
+    written with; a record is any line after the header that is not blank. A
+    delivery is 'complete' when all arrived, else 'truncated' or 'excess', and
+    'unverified' without a manifest. Of each file name the complete delivery
+    that landed first is ``loaded``, ties to the smaller file_id; no other is.
+    """
+    received = lines.filter((F.col("line_no") > 0) & (F.col("text") != "")).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("received_records"))
+    expected = manifests.select("file_name", F.col("records").alias("expected_records"))
+    status = (
+        F.when(F.col("expected_records").isNull(), "unverified")
+        .when(F.col("received_records") == F.col("expected_records"), "complete")
+        .when(F.col("received_records") < F.col("expected_records"), "truncated").otherwise("excess")
+    )
+    known = (
+        files.select("file_id", "file_name", "landed_at").join(received, "file_id", "left").na.fill(0, ["received_records"])
+        .join(expected, "file_name", "left").withColumn("status", status)
+    )
+    first = known.filter(F.col("status") == "complete").groupBy("file_name").agg(
+        F.min_by("file_id", F.struct("landed_at", "file_id")).alias("first_id"))
+    return known.join(first, "file_name", "left").select(
+        "file_id", "file_name", "expected_records", "received_records", "status",
+        F.coalesce(F.col("file_id") == F.col("first_id"), F.lit(False)).alias("loaded"))
+
+
+def monthly_stock(files: DataFrame, records: DataFrame, key: str = "house_id") -> DataFrame:
+    """Buildings and their total area per region at the end of every month (UTC).
+
+    ``records`` are as from ``accepted_records``. A building counts with its
+    last record by then, in that record's region. Each month in which a
+    building's record changes gives at most two signed changes: one out of the
+    region it was in, one into its new one. Summed by month and region and added
+    up over time, these give every month's stock, so there is never a row for
+    each building and month. Areas are added as decimals of nine places, which
+    leaves no rounding error behind when buildings go.
+
+    Months run from the first to the last export in ``files``. A region without
+    buildings in a month has no row then.
+    """
+    # Not date_trunc, which would go by the session's time zone.
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / 86400).cast("int")), "month")
+    last = F.max(F.struct("exported_at", "file_name", "line_no", "region", "square")).alias("v")
+    # Of each building one row for each month that has records of it.
+    states = records.filter(F.col(key).isNotNull()).groupBy(key, month.alias("month")).agg(last).select(
+        key, "month", F.col("v.region").alias("region"), F.col("v.square").cast("decimal(38,9)").alias("area"))
+    before = Window.partitionBy(key).orderBy("month")
+    held = states.select("month", F.struct("region", "area").alias("now"), F.lag(F.struct("region", "area")).over(before).alias("was"))
+    sign = lambda state, n: F.struct(state["region"].alias("region"), F.lit(n).alias("n"), state["area"].alias("area"))
+    changes = (
+        held.select("month", F.explode(F.array_compact(F.array(sign(F.col("now"), 1), F.when(F.col("was").isNotNull(), sign(F.col("was"), -1))))).alias("c"))
+        .groupBy("month", F.col("c.region").alias("region"))
+        .agg(F.sum("c.n").alias("n"), F.sum(F.when(F.col("c.area").isNotNull(), F.col("c.n"))).alias("with_area"),
+             F.sum(F.col("c.area") * F.col("c.n")).alias("area"))
     )
+    # A region's totals hold until the month of its next change.
+    so_far, ahead = Window.partitionBy("region").orderBy("month").rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy("region").orderBy("month")
+    end = files.agg(F.add_months(F.max(month), 1)).first()[0]
+    totals = changes.select(
+        "region", "month", F.coalesce(F.lead("month").over(ahead), F.lit(end)).alias("until"), F.sum("n").over(so_far).alias("buildings"),
+        F.sum(F.coalesce("with_area", F.lit(0))).over(so_far).alias("with_area"), F.sum(F.coalesce("area", F.lit(0))).over(so_far).alias("area"))
+    months = F.sequence("month", F.add_months("until", -1), F.expr("interval 1 month"))
+    return totals.filter(F.col("buildings") > 0).select(
+        F.explode(months).alias("month"), "region", "buildings", F.when(F.col("with_area") > 0, F.col("area").cast("double")).alias("total_area"))
 
 
 def _same_values(values, left, right) -> F.Column:

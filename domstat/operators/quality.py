@@ -48,18 +48,26 @@ def count_out_of_range(df: DataFrame, col: str = "maintenance_year", lo: int = 1
     return df.agg(F.count_if(invalid_year_flag(F.col(col), lo, hi)).alias(name))
 
 
-def quality_summary(raw: DataFrame, min_square: float = 60, tokens=MISSING_TOKENS) -> DataFrame:
-    """One-row report over the raw export in one pass."""
-    typed = clean_columns(tokens)
-    empty = _all_null([missing_to_null(F.col(c), tokens) for c in EMPTY_ROW_COLUMNS])
-    return raw.agg(
+def empty_row_flag(tokens=MISSING_TOKENS) -> F.Column:
+    """True for raw rows that locate nothing: id, latitude and longitude are all missing."""
+    return _all_null([missing_to_null(F.col(c), tokens) for c in EMPTY_ROW_COLUMNS])
+
+
+def summary_counts(typed: dict, empty: F.Column, min_square: float = 60) -> list[F.Column]:
+    """The counts of the one-row quality report, from typed columns by name and the flag of empty rows."""
+    return [
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(empty).alias("empty_rows"),
         F.count_if(invalid_year_flag(typed["maintenance_year"])).alias("invalid_years"),
         F.count_if(_any_null([typed[c] for c in REQUIRED_COLUMNS])).alias("required_null_rows"),
         F.count_if(typed["square"].isNull()).alias("null_area_rows"),
         F.count_if(typed["square"] > F.lit(min_square)).alias("area_above_60_rows"),
-    )
+    ]
+
+
+def quality_summary(raw: DataFrame, min_square: float = 60, tokens=MISSING_TOKENS) -> DataFrame:
+    """One-row report over the raw export in one pass."""
+    return raw.agg(*summary_counts(clean_columns(tokens), empty_row_flag(tokens), min_square))
 
 
 def quality_by_region(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
@@ -69,10 +77,9 @@ def quality_by_region(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     whose exports are unusually dirty stands out.
     """
     typed = clean_columns(tokens)
-    empty = _all_null([missing_to_null(F.col(c), tokens) for c in EMPTY_ROW_COLUMNS])
     return raw.groupBy(typed["region"].alias("region")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_if(empty).alias("empty_rows"),
+        F.count_if(empty_row_flag(tokens)).alias("empty_rows"),
         F.count_if(invalid_year_flag(typed["maintenance_year"])).alias("invalid_years"),
         F.count_if(_any_null([typed[c] for c in REQUIRED_COLUMNS])).alias("required_null_rows"),
         F.count_if(typed["square"].isNull()).alias("null_area_rows"),

@@ -7,7 +7,9 @@
    table emptied and reloaded sorted by (region, house_id), load audit out.
 3. ``top_houses_report_job``: SQL top-25 over the loaded table, saved as one
    tab-separated file with a header.
-4. ``houses_pipeline`` / ``houses_end_to_end_job``: 1, then 2 on its
+4. ``complete_exports_load_job``: deliveries and their manifests in; the table
+   reloaded from the complete ones, and a ledger of all deliveries out.
+5. ``houses_pipeline`` / ``houses_end_to_end_job``: 1, then 2 on its
    staging text, then 3.
 
 Any failed step raises, so the job fails; every output is replaced as a
@@ -20,8 +22,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from domstat.operators import quality, reports
-from domstat.operators.cleaning import clean_houses, conform
+from domstat.operators import exports, quality, reports
+from domstat.operators.cleaning import clean_columns, conform
 from domstat.schema import HOUSES, REQUIRED_COLUMNS
 from domstat.sinks.tables import create_table, reload_table
 from domstat.sinks.tsv import to_escaped_lines, write_escaped_tsv, write_result
@@ -32,10 +34,9 @@ from domstat.workspace import new_folder
 log = logging.getLogger(__name__)
 
 
-def house_reports(spark: SparkSession, raw: DataFrame, houses: DataFrame) -> dict:
-    """The report DataFrames of one export, keyed by report name."""
+def house_reports(houses: DataFrame) -> dict:
+    """The report DataFrames of a cleaned building table, keyed by report name."""
     return {
-        "quality": quality.quality_summary(raw),
         "mean_year": reports.mean_of(houses),
         "median_year": reports.median_of(houses, exact=True),
         "top_regions": reports.top_groups(houses, "region"),
@@ -46,6 +47,19 @@ def house_reports(spark: SparkSession, raw: DataFrame, houses: DataFrame) -> dic
     }
 
 
+def store_cleaned(raw: DataFrame, path: str) -> DataFrame:
+    """Clean raw rows and store them once as Parquet; returns their quality report, counted on the way."""
+    typed = {c: F.col(c) for c in HOUSES.names}
+    counted = Observation("quality")
+    (
+        raw.select(*[column.alias(c) for c, column in clean_columns().items()], quality.empty_row_flag().alias("_empty"))
+        .observe(counted, *quality.summary_counts(typed, F.col("_empty")))
+        .select(*HOUSES.names).write.mode("overwrite").parquet(path)
+    )
+    found = counted.get
+    return raw.sparkSession.createDataFrame([tuple(found.values())], ", ".join(f"{name} bigint" for name in found))
+
+
 # Rows of each report written to the log; the full report is in its table.
 PREVIEW_ROWS = 100
 
@@ -57,20 +71,20 @@ REPORTS = ("quality", "mean_year", "median_year", "top_regions", "top_localities
 
 
 def houses_report_job(spark: SparkSession, files, staging_path: str, reports_path: str,
-                      records_path: str = None) -> DataFrame:
+                      records_path: str = None, splittable: bool = False) -> DataFrame:
     """Read, check, clean and report on export files; write the staging text.
 
-    ``files`` is a list of (path, line_end). The parsed records are written
-    once as Parquet (``records_path``, by default a new folder under the
-    session's work directory): the CSV files are parsed a single time, the
-    reports read only the columns they need, and a lost executor costs a
-    re-read of Parquet rather than of the exports. Returns the cleaned rows,
-    read back from the staging text written by this run.
+    ``files`` and ``splittable`` are as in ``read_export_files``. The records
+    are parsed and cleaned once and stored as typed Parquet (``records_path``,
+    by default a new folder under the session's work directory), and counted
+    for the quality report on the way. The other reports read only the columns
+    they need from there, and a lost executor costs a re-read of Parquet rather
+    than of the exports. Returns the cleaned rows, read back from the staging
+    text written by this run.
     """
     records_path = records_path or new_folder(spark, "export_records")
-    read_export_files(spark, files).select(*HOUSES.names).write.mode("overwrite").parquet(records_path)
-    raw = spark.read.parquet(records_path)
-    houses = clean_houses(raw)
+    summary = store_cleaned(read_export_files(spark, files, splittable=splittable), records_path)
+    houses = spark.read.parquet(records_path)
 
     def write_report(item):
         name, report = item
@@ -83,7 +97,7 @@ def houses_report_job(spark: SparkSession, files, staging_path: str, reports_pat
     # from several threads lets Spark run them side by side. Any failure is
     # raised here and fails the job.
     with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
-        list(pool.map(write_report, house_reports(spark, raw, houses).items()))
+        list(pool.map(write_report, {"quality": summary, **house_reports(houses)}.items()))
     write_escaped_tsv(to_escaped_lines(conform(houses)), staging_path)
     return read_escaped_tsv(spark, staging_path)
 
@@ -136,6 +150,20 @@ def staged_load_job(spark: SparkSession, lines: DataFrame, table: str, location:
     return spark.table(table)
 
 
+def complete_exports_load_job(spark: SparkSession, files: DataFrame, lines: DataFrame, manifests: DataFrame,
+                              table: str, location: str, ledger_path: str) -> DataFrame:
+    """Reload the building table from those deliveries only that arrived whole; returns the ledger of all deliveries.
+
+    ``exports.delivery_ledger`` decides which ones. The ledger is stored before
+    the table is loaded and steers the load, so both always agree.
+    """
+    exports.delivery_ledger(files, lines, manifests).write.mode("overwrite").parquet(ledger_path)
+    ledger = spark.read.parquet(ledger_path)
+    create_table(spark, table, location)
+    reload_table(exports.delivery_records(ledger.filter("loaded").select("file_id"), lines), table)
+    return ledger
+
+
 def top_houses_report_job(spark: SparkSession, table: str, result_path: str, min_square: float = 60,
                           k: int = 25) -> DataFrame:
     """Run the top-houses SQL over the loaded table and save the result file."""
@@ -147,14 +175,14 @@ def top_houses_report_job(spark: SparkSession, table: str, result_path: str, min
     return top
 
 
-def houses_pipeline(spark: SparkSession, files, work: str, table: str) -> dict:
+def houses_pipeline(spark: SparkSession, files, work: str, table: str, splittable: bool = False) -> dict:
     """The whole run, returning every output read back from where it was written.
 
     Keys: 'houses' (cleaned rows, from the staging text), one key per report
     of ``house_reports``, 'rejected_lines', 'load_audit', 'table' and
     'top_houses'.
     """
-    houses = houses_report_job(spark, files, f"{work}/staging", f"{work}/reports", f"{work}/records")
+    houses = houses_report_job(spark, files, f"{work}/staging", f"{work}/reports", f"{work}/records", splittable)
     lines = spark.read.text(f"{work}/staging").withColumnRenamed("value", "line")
     loaded = staged_load_job(spark, lines, table, f"{work}/table", f"{work}/rejects", f"{work}/audit")
     top = top_houses_report_job(spark, table, f"{work}/result")

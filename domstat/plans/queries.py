@@ -28,7 +28,7 @@ from domstat.operators.cleaning import (
 )
 from domstat.plans import jobs
 from domstat.schema import HOUSE_COLUMNS, HOUSES
-from domstat.sinks.jdbc import read_jdbc, write_jdbc
+from domstat.sinks.jdbc import range_predicates, read_jdbc, write_jdbc
 from domstat.sinks.tables import create_table, reload_table as reload_table_op, write_sorted
 from domstat.sinks.tsv import read_result_lines, to_escaped_lines, write_escaped_tsv as write_lines, write_result
 from domstat.sources.csv import header_columns
@@ -408,7 +408,8 @@ def write_jdbc_batched(spark, folder):
     rows = houses(spark, folder)
     write_jdbc(rows, url, "HOUSES")
     write_jdbc(rows, url, "HOUSES")
-    back = read_jdbc(spark, url, "HOUSES")
+    cuts = rows.approxQuantile("latitude", [i / 8 for i in range(1, 8)], 0.02)
+    back = read_jdbc(spark, url, "HOUSES", range_predicates("latitude", cuts))
     return back.select(*[F.col(c.upper()).cast(HOUSES[c].dataType).alias(c) for c in HOUSE_COLUMNS])
 
 
@@ -457,3 +458,16 @@ def house_version_history(spark, folder):
     """Every version of each building across exports, with when it held."""
     recs = exports.accepted_records(read_table(spark, folder, "export_files"), read_table(spark, folder, "export_lines"))
     return exports.version_history(recs)
+
+
+def complete_exports_load_job(spark, folder):
+    """Every delivery, whether it arrived whole, and whether the building table was loaded from it."""
+    work = new_folder(spark, "complete_load")
+    tables = [read_table(spark, folder, name) for name in ("export_files", "export_lines", "export_manifests")]
+    return jobs.complete_exports_load_job(spark, *tables, _unique_name("houses"), f"{work}/table", f"{work}/ledger")
+
+
+def monthly_stock_by_region(spark, folder):
+    """Buildings and total area per region at the end of every month, to show how the recorded stock developed."""
+    files = read_table(spark, folder, "export_files")
+    return exports.monthly_stock(files, exports.accepted_records(files, read_table(spark, folder, "export_lines")))

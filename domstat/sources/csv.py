@@ -6,13 +6,18 @@ before an opening quote. Spark's CSV source reads them with ``multiLine``
 (one task per file, so parallelism comes from the number of files) and an
 explicit line separator per file, which keeps line breaks inside quoted
 fields byte for byte. Without a known separator the reader detects it per
-file, which turns a CRLF inside a quoted field of a CRLF file into LF.
+file, which turns a CRLF inside a quoted field of a CRLF file into LF. Where
+no field holds a line break, large files can be read in parallel splits.
+
+Columns are taken by their header names. Of each file only the beginning is
+read to learn them; its records are read once.
 
 A record with more fields than the table is rejected, never truncated; one
 with fewer gets NULL for the missing fields.
 """
 
-import re
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +30,24 @@ RECORD_COLUMN = "_record"
 
 LINE_SEPARATORS = {"CRLF": "\r\n", "LF": "\n", "CR": "\r"}
 
+#: Headers that are read at the same time.
+HEADER_THREADS = 16
+
+
+class ExportFile(NamedTuple):
+    """One export file: ``line_end`` is 'CRLF', 'LF', 'CR' or None (detect), ``byte_order`` 'LE', 'BE' or None (by its mark)."""
+
+    path: str
+    line_end: str | None = None
+    byte_order: str | None = None
+
+    @property
+    def line_sep(self) -> str | None:
+        return LINE_SEPARATORS.get(self.line_end)
+
+    def encoding(self, default: str = "UTF-16") -> str:
+        return f"UTF-16{self.byte_order}" if self.byte_order else default
+
 
 def read_csv_records(spark: SparkSession, paths, encoding: str = "UTF-16", line_sep=None,
                      columns=HOUSE_COLUMNS, splittable: bool = False) -> DataFrame:
@@ -83,68 +106,63 @@ def read_csv(spark: SparkSession, paths, encoding: str = "UTF-16", line_sep=None
     return records.filter(F.col("field_count") <= len(columns)).select(*columns, "source_file", "record_seq")
 
 
-def manifest_files(manifest: DataFrame, folder: str, name: str = "file_name", line_end: str = "line_end"):
+def manifest_files(manifest: DataFrame, folder: str, name: str = "file_name", line_end: str = "line_end",
+                   byte_order: str | None = None) -> list[tuple]:
     """(path, line_end) of every file a delivery manifest lists, once per file name.
 
-    Only the manifest's file metadata reaches the Spark driver, never file
-    contents; the list feeds ``read_export_files``.
+    With ``byte_order``, the name of a column holding 'LE' or 'BE', each entry
+    has that as its third part. Only the manifest's file metadata reaches the
+    Spark driver, never file contents; the list feeds ``read_export_files``.
     """
-    rows = manifest.select(name, line_end).dropDuplicates([name]).orderBy(name).collect()
+    columns = [name, line_end, *([byte_order] if byte_order else [])]
+    rows = manifest.select(*columns).dropDuplicates([name]).orderBy(name).collect()
     base = folder.rstrip("/")
-    return [(f"{base}/{r[0]}", r[1]) for r in rows]
+    return [(f"{base}/{r[0]}", *r[1:]) for r in rows]
 
 
-def file_columns(spark: SparkSession, paths, columns=HOUSE_COLUMNS) -> dict[str, tuple[str, ...]]:
-    """Column names of each UTF-16 file, in the order of its header, trimmed.
+def file_columns(spark: SparkSession, files: list[ExportFile], encoding: str = "UTF-16", columns=HOUSE_COLUMNS) -> list[tuple[str, ...]]:
+    """Column names of each file, in the order of its header, trimmed.
 
-    Only a file's first line starts with a byte-order mark, so one cheap text
-    scan finds all headers. A file without a header, or whose header lacks one
-    of ``columns``, raises an error that names it.
+    Each header is read by a task that stops after the first record, so a
+    file's size does not matter. A missing file raises an error, and so does
+    one without a header or whose header lacks one of ``columns``.
     """
-    raw = F.col("value").cast("binary")
-    heads = (
-        spark.read.text(list(paths), lineSep="\n")
-        .select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"), raw.alias("head"))
-        .filter(F.hex(F.substring("head", 1, 2)).isin("FFFE", "FEFF")).collect()
-    )
-    found = {}
-    for row in heads:
-        text = bytes(row["head"]).decode("utf-16", "ignore")
-        found[_plain_path(row["path"])] = tuple(name.strip(" \t\r\"") for name in text.split(","))
-    out = {}
-    for path in paths:
-        names = found.get(_plain_path(path), ())
-        if missing := [c for c in columns if c not in names]:
-            raise ValueError(f"{path}: the header lacks {', '.join(missing)}")
-        out[path] = names
-    return out
 
+    def header(file: ExportFile) -> tuple[str, ...]:
+        reader = spark.read.option("header", True).option("multiLine", True).option("encoding", file.encoding(encoding))
+        if file.line_sep:
+            reader = reader.option("lineSep", file.line_sep)
+        names = tuple(c.strip(" \t\r\n\ufeff") for c in reader.options(**CSV_RECORD_OPTIONS).csv(file.path).columns)
+        if missing := [c for c in columns if c not in names]:
+            raise ValueError(f"{file.path}: the header lacks {', '.join(missing)}")
+        return names
 
-def _plain_path(path: str) -> str:
-    """A path without its scheme and host."""
-    return re.sub(r"^[A-Za-z][\w+.-]*:(?://[^/]*)?", "", path)
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        return list(pool.map(header, files))
 
 
 def read_export_files(spark: SparkSession, files, encoding: str = "UTF-16", columns=HOUSE_COLUMNS,
-                      accepted: bool = True) -> DataFrame:
+                      accepted: bool = True, splittable: bool = False) -> DataFrame:
     """Read export files whose line endings are known.
 
-    ``files`` is a list of (path, line_end) pairs, line_end being 'CRLF',
-    'LF' or None (detect). Columns are taken by their header names. Files are
-    read in one scan per line ending and column order.
-    With ``accepted=False`` the result holds all records with field counts.
+    ``files`` is a list of (path, line_end) or (path, line_end, byte_order)
+    tuples, see ``ExportFile``. A file without a byte-order mark needs its
+    byte order there or in ``encoding``. Files are read in one scan per line
+    ending, encoding and column order. With ``accepted=False`` the result
+    holds all records with field counts. ``splittable`` is for files in which
+    no field holds a line break: large ones are then read by several tasks,
+    which takes line ending and byte order of each.
     """
     if not files:
         raise ValueError("no export files to read")
-    orders = file_columns(spark, [path for path, _ in files], columns)
+    files = [ExportFile(*file) for file in files]
     groups = {}
-    for path, line_end in files:
-        sep = LINE_SEPARATORS.get(line_end) if line_end else None
-        groups.setdefault((sep or "", orders[path]), []).append(path)
+    for file, order in zip(files, file_columns(spark, files, encoding, columns), strict=True):
+        groups.setdefault((file.line_sep or "", file.encoding(encoding), order), []).append(file.path)
     reads = []
-    for (sep, order), group in sorted(groups.items()):
+    for (sep, codec, order), group in sorted(groups.items()):
         read = read_csv if accepted else read_csv_records
-        found = read(spark, group, encoding, sep or None, order)
+        found = read(spark, group, codec, sep or None, order, splittable)
         reads.append(found.select(*columns, *[c for c in found.columns if c not in order]))
     out = reads[0]
     for r in reads[1:]:

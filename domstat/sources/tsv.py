@@ -20,14 +20,6 @@ def check_field_count(lines: DataFrame, n: int = 12, line: str = "line", key: st
     return lines.select(F.col(key), fc.cast("int").alias("field_count"), (fc == n).alias("accepted"))
 
 
-def split_by_field_count(lines: DataFrame, n: int = 12, line: str = "line"):
-    """(good, rejected): lines with exactly ``n`` fields, and the others with their count."""
-    fc = field_count(F.col(line))
-    good = lines.filter(fc == n)
-    rejected = lines.filter(fc != n).withColumn("field_count", fc.cast("int"))
-    return good, rejected
-
-
 def _typed(name: str, dtype: T.DataType, text: F.Column) -> F.Column:
     if name in LOCALE_DECIMAL_COLUMNS:
         return parse_decimal(text)

@@ -16,6 +16,8 @@ output alone and replaces incomplete output), which gives exactly-once
 results together with the checkpoint.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,15 +51,15 @@ def landed_paths(spark: SparkSession, landing_dir: str, pattern: str = "*.csv",
     )
 
 
-def _batch_files(batch: DataFrame, manifest: DataFrame):
-    """(path, line_end) of the files in one micro-batch; line_end None when unknown."""
-    paths = [r.path for r in batch.collect()]
-    names = {p.rsplit("/", 1)[-1]: p for p in paths}
-    ends = {}
-    if manifest is not None and names:
-        for r in manifest.filter(F.col("file_name").isin(list(names))).select("file_name", "line_end").distinct().collect():
-            ends[r.file_name] = r.line_end
-    return [(p, ends.get(n)) for n, p in names.items()]
+def _with_manifest(paths: list[str], manifest: DataFrame | None) -> list[tuple]:
+    """(path, line_end, byte_order) of the files, both None where the manifest lacks the file or the column."""
+    known = {}
+    if manifest is not None and paths:
+        names = [path.rsplit("/", 1)[-1] for path in paths]
+        order = F.col("byte_order") if "byte_order" in manifest.columns else F.lit(None).cast("string")
+        for row in manifest.filter(F.col("file_name").isin(names)).select("file_name", "line_end", order).distinct().collect():
+            known[row[0]] = tuple(row[1:])
+    return [(path, *known.get(path.rsplit("/", 1)[-1], (None, None))) for path in paths]
 
 
 def cleaned_records(spark: SparkSession, files) -> DataFrame:
@@ -112,7 +114,7 @@ def run_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, che
         if _committed(spark, target):
             # A replayed batch whose output is complete: keep the files readers may already have seen.
             return
-        files = _batch_files(batch, manifest)
+        files = _with_manifest([row.path for row in batch.collect()], manifest)
         if files:
             cleaned_records(spark, files).write.mode("overwrite").parquet(target)
 
@@ -120,7 +122,9 @@ def run_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, che
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(INGESTED).parquet(table_dir)
+    """The building table as far as its batches are completely written."""
+    folders = list(_complete(spark, table_dir, "batch_id").values())
+    return spark.read.schema(INGESTED).parquet(*folders) if folders else spark.createDataFrame([], INGESTED)
 
 
 def run_region_counts(spark: SparkSession, table_dir: str, counts_dir: str) -> None:
@@ -147,49 +151,126 @@ def read_region_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
 
 SNAPSHOT_VALUES = [c for c in HOUSE_COLUMNS if c != "house_id"]
 
+#: Rows of the snapshot's changes and versions: a record, or a removal of the building by that export.
+CHANGES = T.StructType([
+    T.StructField("house_id", T.StringType()), T.StructField("exported_at", T.TimestampType()), T.StructField("file_name", T.StringType()),
+    T.StructField("removed", T.BooleanType()), T.StructField("record_seq", T.LongType()), *[HOUSES[c] for c in SNAPSHOT_VALUES],
+])
+TAKEN = "path string, file_name string, listed boolean"
+
 
 def _latest_rows(rows: DataFrame) -> DataFrame:
-    """Of each house_id the row of the latest export, then file name, then record."""
-    best = F.max(F.struct("exported_at", "file_name", "_seq", *SNAPSHOT_VALUES)).alias("v")
+    """Of each house_id the row of the latest export, then file name; a removal beats the file's records, a later record an earlier one."""
+    best = F.max(F.struct(*[c for c in CHANGES.names if c != "house_id"])).alias("v")
     return rows.groupBy("house_id").agg(best).select("house_id", "v.*")
 
 
+def _changes_of(spark: SparkSession, files: list[tuple], exported: DataFrame) -> DataFrame:
+    """The latest row for each house_id in the files."""
+    rows = cleaned_records(spark, files).filter(F.col("house_id").isNotNull()).join(exported, "file_name")
+    return _latest_rows(rows.withColumn("removed", F.lit(False)))
+
+
 def run_snapshot_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                        manifest: DataFrame, pattern: str = "*.csv", files_per_batch: int = 8) -> None:
+                        manifest: DataFrame, pattern: str = "*.csv", files_per_batch: int = 8, removals: DataFrame = None) -> None:
     """Merge newly landed files into the current building table keyed by house_id.
 
     For each id the current row comes from the latest export (exported_at
     from the manifest), ties to the greater file name, then to the later
-    record in the file; a late file therefore never replaces newer data.
-
-    A micro-batch only writes its own latest row for each id, under
-    ``changes``. At the end of the run all new changes are merged once with
-    the current version of the table into a new version, which readers take up
-    when it is complete. Versions and changes are never altered, so a stop at
-    any point loses nothing; merging a change twice gives the same table.
-    Older ones can be removed at any time the job is not running.
+    record in the file; a late file therefore never replaces newer data. A file
+    that lands before the manifest lists it waits, and is merged by the first
+    run that finds it listed.
+
+    ``removals`` (file_name, house_id) says which buildings an export lists as
+    removed. A removal counts from the run that has taken in its file, and
+    competes with the records by the same order: a record of a later export
+    brings the building back, one of the same or an earlier export does not.
+    Removals stay in the stored table, so that no late file revives a building.
+
+    A micro-batch only writes which files it took, under ``taken``, and its own
+    latest row for each id, under ``changes``. At the end of the run all new
+    changes are merged once with the current version of the table into a new
+    version, which readers take up when it is complete. Versions and changes are
+    never altered, so a stop at any point loses nothing; merging a change twice
+    gives the same table. Older ones can be removed at any time the job is not
+    running.
     """
     exported = manifest.groupBy("file_name").agg(F.min("exported_at").alias("exported_at"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_dir}/changes/batch_id={batch_id}"
-        files = [] if _committed(spark, target) else _batch_files(batch, manifest)
+    def store(paths: list[str], name: str) -> None:
+        names = [path.rsplit("/", 1)[-1] for path in paths]
+        listed = {row[0] for row in exported.filter(F.col("file_name").isin(names)).select("file_name").collect()}
+        taken = [(path, file, file in listed) for path, file in zip(paths, names, strict=True)]
+        spark.createDataFrame(taken, TAKEN).coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/taken/{name}")
+        files = _with_manifest([path for path, _, known in taken if known], manifest)
         if files:
-            rows = cleaned_records(spark, files).filter(F.col("house_id").isNotNull()).join(exported, "file_name")
-            _latest_rows(rows.withColumnRenamed("record_seq", "_seq")).write.mode("overwrite").parquet(target)
+            _changes_of(spark, files, exported).write.mode("overwrite").parquet(f"{table_dir}/changes/{name}")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not _committed(spark, f"{table_dir}/changes/batch_id={batch_id}"):
+            store([row.path for row in batch.collect()], f"batch_id={batch_id}")
 
     _run(landed_paths(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(process), checkpoint)
+
+    # Files that waited for the manifest are taken in like a batch of their own.
+    retried = _complete(spark, f"{table_dir}/changes", "retry")
+    if waiting := _waiting(spark, table_dir, exported):
+        store(waiting, f"retry={max(retried, default=-1) + 1}")
+    _merge(spark, table_dir, exported, removals)
+
+
+def _taken(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Files taken in so far, with ``merged``: whether their rows are among the changes."""
+    folders = {True: [], False: []}
+    for prefix in ("batch_id", "retry"):
+        changed = _complete(spark, f"{table_dir}/changes", prefix)
+        for number, folder in _complete(spark, f"{table_dir}/taken", prefix).items():
+            folders[number in changed].append(folder)
+    frames = [
+        spark.read.schema(TAKEN).parquet(*found).withColumn("merged", F.col("listed") & F.lit(changed))
+        for changed, found in folders.items() if found]
+    return reduce(DataFrame.unionByName, frames) if frames else None
+
+
+def _waiting(spark: SparkSession, table_dir: str, exported: DataFrame) -> list[str]:
+    """Paths of files not merged yet that the manifest lists by now."""
+    taken = _taken(spark, table_dir)
+    if taken is None:
+        return []
+    open_ = taken.groupBy("path", "file_name").agg(F.max("merged").alias("merged")).filter(~F.col("merged"))
+    return [row.path for row in open_.join(exported, "file_name", "left_semi").select("path").collect()]
+
+
+def _merge(spark: SparkSession, table_dir: str, exported: DataFrame, removals: DataFrame | None) -> None:
+    """Write a new version of the table if there are changes or removals that the current one lacks."""
     versions = _complete(spark, f"{table_dir}/versions", "version")
-    changes = _complete(spark, f"{table_dir}/changes", "batch_id")
-    merged = max(versions, default=-1)
-    new = [folder for number, folder in changes.items() if number > merged]
+    current = max(versions, default=-1)
+    merged = set()
+    if versions:
+        merged = {row[0] for row in spark.read.schema("folder string").parquet(f"{table_dir}/merged/version={current}").collect()}
+    found = {f"{prefix}={n}": folder for prefix in ("batch_id", "retry")
+             for n, folder in _complete(spark, f"{table_dir}/changes", prefix).items()}
+    new = [folder for name, folder in found.items() if name not in merged]
+    table = spark.read.schema(CHANGES).parquet(versions[current]) if versions else spark.createDataFrame([], CHANGES)
+    rows = table.unionByName(spark.read.schema(CHANGES).parquet(*new)) if new else table
+    taken = _taken(spark, table_dir)
+    if removals is not None and taken is not None:
+        files = taken.filter("merged").select("file_name").distinct().join(exported, "file_name")
+        removed = removals.select("file_name", "house_id").distinct().join(files, "file_name").withColumn("removed", F.lit(True))
+        latest = table.select("house_id", F.struct("exported_at", "file_name", "removed").alias("latest"))
+        removed = removed.join(latest, "house_id", "left").filter(
+            F.col("latest").isNull() | (F.struct("exported_at", "file_name", "removed") > F.col("latest"))).drop("latest")
+        if new or not removed.isEmpty():
+            rows, new = rows.unionByName(removed, allowMissingColumns=True), new or [None]
     if new:
-        # A version is named after the last change in it.
-        rows = spark.read.parquet(*new, *([versions[merged]] if versions else []))
-        _latest_rows(rows).write.mode("overwrite").parquet(f"{table_dir}/versions/version={max(changes)}")
+        # What is in a version is written down before the version itself counts.
+        names = spark.createDataFrame([(name,) for name in sorted(found)], "folder string")
+        names.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/merged/version={current + 1}")
+        _latest_rows(rows).write.mode("overwrite").parquet(f"{table_dir}/versions/version={current + 1}")
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest complete version of the building table."""
+    """The buildings in the latest complete version of the table, removed ones left out."""
     versions = _complete(spark, f"{table_dir}/versions", "version")
-    return spark.read.parquet(versions[max(versions)]).select("house_id", "exported_at", *SNAPSHOT_VALUES)
+    rows = spark.read.schema(CHANGES).parquet(versions[max(versions)]) if versions else spark.createDataFrame([], CHANGES)
+    return rows.filter(~F.col("removed")).select("house_id", "exported_at", *SNAPSHOT_VALUES)

@@ -3,7 +3,8 @@
 Jobs that write tables, folders or checkpoints take explicit paths. When a
 caller has no path of its own, folders are created under the session's
 checkpoint directory (``spark.checkpoint.dir``), which on a cluster is shared
-storage; if that is unset, under the SQL warehouse directory.
+storage. Only a session on a single machine may leave that unset; folders are
+then created under its SQL warehouse directory.
 """
 
 import uuid
@@ -17,9 +18,17 @@ def _checkpoint_dir(spark: SparkSession):
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf:
+        require_single_machine(sc.master)
     return conf or None
 
 
+def require_single_machine(master: str) -> None:
+    """Raise an error on a cluster, where folders of one machine are out of reach for the others."""
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("spark.checkpoint.dir is not set: it has to name a folder on storage that all machines share")
+
+
 def base_dir(spark: SparkSession) -> str:
     """Root folder for this library's outputs in the current session."""
     found = _checkpoint_dir(spark)

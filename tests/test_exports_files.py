@@ -74,7 +74,7 @@ def test_snapshot_survives_stops(spark, landing):
     run()
     assert read() == {"1": "C", "2": "A"}
     # As after a stop while the version was written, and one before its batch was committed.
-    os.remove(f"{work}/t/versions/version=1/_SUCCESS")
+    os.remove(f"{work}/t/versions/version=0/_SUCCESS")
     os.remove(f"{work}/c/commits/1")
     os.remove(f"{work}/c/commits/.1.crc")
     write(folder, "2.csv", [house(1, "B"), house(2, "B")])
@@ -82,6 +82,39 @@ def test_snapshot_survives_stops(spark, landing):
     assert read() == {"1": "C", "2": "B"}
 
 
+def test_files_wait_for_their_manifest_row(spark, landing):
+    folder, work, manifest = landing
+    run = lambda listed: exports.run_snapshot_upsert(spark, folder, f"{work}/t", f"{work}/c", listed)
+    read = lambda: {str(r.house_id): r.region for r in exports.read_snapshot(spark, f"{work}/t").collect()}
+    run(manifest.filter("file_name = '3.csv'"))
+    assert read() == {"1": "C"}
+    run(manifest.filter("file_name = '3.csv'"))
+    run(manifest)
+    assert read() == {"1": "C", "2": "A"}
+    versions = os.listdir(f"{work}/t/versions")
+    run(manifest)
+    assert read() == {"1": "C", "2": "A"} and os.listdir(f"{work}/t/versions") == versions
+
+
+@pytest.mark.parametrize("order", [(1, 2, 3), (3, 2, 1), (2, 3, 1)])
+def test_removed_buildings_stay_removed(spark, tmp_path, landing, order):
+    _, _, manifest = landing
+    folder, work = str(tmp_path / "removals"), str(tmp_path / "work")
+    records = {1: [house(1, "A"), house(2, "A"), house(3, "A")], 2: [house(4, "B")], 3: [house(1, "C"), house(4, "C"), house(5, "C")]}
+    # 1 comes back, 2 goes, 3 is named by a file that never lands, 5 goes in the file that records it, 9 was never recorded.
+    gone = [("2.csv", "1"), ("2.csv", "2"), ("2.csv", "2"), ("4.csv", "3"), ("3.csv", "5"), ("1.csv", "4"), ("2.csv", "9")]
+    removals = spark.createDataFrame(gone, "file_name string, house_id string")
+    for k in order:
+        write(folder, f"{k}.csv", records[k])
+        exports.run_snapshot_upsert(spark, folder, f"{work}/t", f"{work}/c", manifest, removals=removals)
+    read = lambda: {str(r.house_id): r.region for r in exports.read_snapshot(spark, f"{work}/t").collect()}
+    assert read() == {"1": "C", "3": "A", "4": "C"}
+    # A removal that is listed after its file was taken in counts from the next run.
+    more = removals.union(spark.createDataFrame([("2.csv", "3")], removals.schema))
+    exports.run_snapshot_upsert(spark, folder, f"{work}/t", f"{work}/c", manifest, removals=more)
+    assert read() == {"1": "C", "4": "C"}
+
+
 def test_region_counts_skip_unfinished_batches(spark, landing):
     folder, work, manifest = landing
     ingest = lambda: exports.run_export_ingest(spark, folder, f"{work}/t", f"{work}/c", manifest, files_per_batch=1)
@@ -98,3 +131,39 @@ def test_region_counts_skip_unfinished_batches(spark, landing):
     assert sum(counts().values()) in (1, 2)
     ingest()
     assert counts() == counts() == {"A": 2, "C": 1}
+
+
+def raw_export(folder, name, codec, mark, line_end, records):
+    path = os.path.join(folder, name)
+    with open(path, "wb") as file:
+        file.write(mark + line_end.join([",".join(HOUSE_COLUMNS), *records, ""]).encode(codec))
+    return path
+
+
+def test_no_valid_file_is_refused(spark, tmp_path):
+    folder = str(tmp_path)
+    marked = raw_export(folder, "be.csv", "utf-16-be", b"\xfe\xff", "\n", ["﻿1" + house("")])
+    bare = raw_export(folder, "bare.csv", "utf-16-le", b"", "\r\n", [house(2)])
+    assert [r.house_id for r in read_export_files(spark, [(marked, "LF")]).collect()] == ["﻿1"]
+    assert [r.house_id for r in read_export_files(spark, [(bare, "CRLF")], encoding="UTF-16LE").collect()] == ["2"]
+    both = read_export_files(spark, [(marked, "LF", "BE"), (bare, "CRLF", "LE")]).collect()
+    assert sorted(r.region for r in both) == ["R", "R"]
+    empty = os.path.join(folder, "empty.csv")
+    open(empty, "w").close()
+    with pytest.raises(ValueError, match="empty.csv"):
+        read_export_files(spark, [(empty, "LF")])
+
+
+def test_large_files_are_read_in_splits(spark, tmp_path):
+    files = [(raw_export(str(tmp_path), f"{order}.csv", f"utf-16-{order.lower()}", mark, "\r\n", [house(f"{order}{i}") for i in range(20000)]), "CRLF", order)
+             for order, mark in (("LE", b"\xff\xfe"), ("BE", b"\xfe\xff"))]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300k")
+    try:
+        found = read_export_files(spark, files, splittable=True)
+        assert found.rdd.getNumPartitions() > 4
+        assert sorted(r.house_id for r in found.collect()) == sorted(f"{o}{i}" for o in ("LE", "BE") for i in range(20000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    with pytest.raises(ValueError, match="splittable"):
+        read_export_files(spark, [files[0][:2]], splittable=True)
