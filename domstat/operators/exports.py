@@ -179,15 +179,20 @@ def version_flags(records: DataFrame, key: str = "house_id", chunk=("exported_at
     values = [c for c in HOUSE_COLUMNS if c != key]
     order = [*chunk, "_block"]
     ck = [key, *order]
-    recs = records.filter(F.col(key).isNotNull()).select(
+    # Rows without a place in the order belong to no version. That is said here
+    # in full, so that both uses below read the same shuffled rows.
+    recs = records.select(
         key, *chunk, F.floor(F.col(position) / F.lit(block_lines)).alias("_block"), position,
         F.struct(*values).alias("v"),
     )
+    for c in ck:
+        recs = recs.filter(F.col(c).isNotNull())
     w_in = Window.partitionBy(*ck).orderBy(position)
-    rows = recs.select("*", F.lag("v").over(w_in).alias("prev_v"))
-    # One row per chunk: its first and last record.
-    chunks = recs.groupBy(*ck).agg(
-        F.min_by("v", position).alias("first_v"), F.max_by("v", position).alias("last_v")
+    rows = recs.select("*", F.lag("v").over(w_in).alias("prev_v"), F.lead(position).over(w_in).isNull().alias("is_last"))
+    # One row per chunk: its first and last record. They are taken from the rows
+    # as dealt out above, so records are parsed and shuffled once for both.
+    chunks = rows.groupBy(*ck).agg(
+        F.max(F.when(F.col("prev_v").isNull(), F.col("v"))).alias("first_v"), F.max(F.when(F.col("is_last"), F.col("v"))).alias("last_v")
     )
     w_chunks = Window.partitionBy(key).orderBy(*order)
     linked = chunks.select(
