@@ -3,18 +3,21 @@
 An ARC file opens with a version block, whose number says which fields each
 record's header line has; a record is as long as its header declares. Files
 are parsed one for each task, plain or gzipped. From a record follow the WARC
-one's identifier (a UUID from the record's address, date and content), date,
-type and digests:
+one's identifier (a UUID from the record's file, position, address and date),
+date, type and digests:
 
 - ``warcinfo`` for a version block, ``response`` for HTTP captures,
   ``resource`` for everything else;
 - ``revisit`` for a capture whose payload another has as well, if it is long
   enough: the latest capture keeps the payload, the others refer to it.
 
-WARC files are written by Spark's text writer, so they reach any file system
-it does. A record cut short by the end of its file keeps what is there and is
-marked as truncated. A header line that does not fit its version raises an
-error that names the file and the position. Empty payloads are kept.
+Each WARC record is a gzip member of its own, as WARC readers expect. Files are
+written by Spark's text writer, so they reach any file system it does. A record
+cut short by the end of its file keeps what is there and is marked as truncated.
+A header line that does not fit its version raises an error that names the file
+and the position. HTTP headers may end in bare line feeds, dates may lack seconds
+or the whole time of day. Empty payloads are kept, and so are equal captures,
+under identifiers of their own.
 """
 
 import gzip
@@ -22,6 +25,7 @@ import io
 import re
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +38,11 @@ FIELDS = {
 }
 #: Bytes of records that a task hands on at once.
 HANDED_ON = 8 << 20
-ARC_COLUMNS = "url string, ip string, date string, mime string, content binary, head int, truncated boolean"
+#: Payloads that several captures share are looked up in every task up to this number, else joined.
+BROADCAST_ROWS = 100_000
+#: The end of HTTP headers.
+BLANK_LINE = re.compile(rb"\n\r?\n")
+ARC_COLUMNS = "file string, position long, url string, ip string, date string, mime string, content binary, head int, truncated boolean"
 WARC_COLUMNS = "headers map<string,string>, http_headers string, payload binary"
 
 
@@ -74,12 +82,12 @@ def arc_records(path: str, content: bytes):
             fields = FIELDS.get(body[:1], FIELDS[b"1"])
         url, ip, date, mime = (p.decode("utf-8", "replace") for p in parts[:4])
         http = url.lower().startswith(("http://", "https://")) and body.startswith(b"HTTP/")
-        head = body.find(b"\r\n\r\n") + 4 if http and b"\r\n\r\n" in body else 0
-        yield (url, ip, date, mime, body, head, len(body) < length), len(body)
+        end = BLANK_LINE.search(body) if http else None
+        yield (path, at, url, ip, date, mime, body, end.end() if end else 0, len(body) < length), len(body)
 
 
 def read_arc(spark: SparkSession, folder: str) -> DataFrame:
-    """Records (url, ip, date, mime, content, head, truncated) of all ARC files in a folder; ``head`` is the length of HTTP headers."""
+    """Records of all ARC files in a folder, with their file and position; ``head`` is the length of HTTP headers in ``content``."""
 
     def parsed(batches):
         for batch in batches:
@@ -94,20 +102,27 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
-def to_warc(records: DataFrame, revisit_from: int = 1000) -> DataFrame:
-    """One row ``value`` for each record: the whole WARC record, short of its last line feed."""
+def to_warc(records: DataFrame, revisit_from: int = 1000, order: Column | None = None) -> DataFrame:
+    """One row ``value`` (binary) for each record: the whole WARC record.
+
+    Of captures with equal payloads of at least ``revisit_from`` bytes the last
+    one by ``order`` (the date, if none is given) keeps the payload.
+    """
     ensure_checkpoint_dir(records.sparkSession)
     known = records.withColumn("http", F.col("head") > 0).withColumn(
         "payload", F.expr("substring(content, head + 1, length(content))")
     ).withColumn("digest", F.sha1("payload")).withColumn("size", F.length("payload"))
-    hashed = F.md5(F.concat_ws(" ", "url", "date", F.sha1("content")).cast("binary"))
+    hashed = F.md5(F.concat_ws(" ", "file", "position", "url", "date").cast("binary"))
     known = known.withColumn("id", F.concat(
         F.lit("<urn:uuid:"), F.regexp_replace(hashed, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">")))
+    last = F.max(F.struct((F.col("date") if order is None else order).alias("at"), "date", "id", "url")).alias("kept")
     latest = (
         known.filter(F.col("http") & (F.col("size") >= revisit_from))
-        .groupBy(F.col("digest").alias("same")).agg(F.max(F.struct("date", "id", "url")).alias("kept"), F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("digest").alias("same")).agg(last, F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1).select("same", "kept").checkpoint()
     )
+    if latest.count() <= BROADCAST_ROWS:
+        latest = F.broadcast(latest)
     joined = known.join(latest, F.col("http") & (F.col("digest") == F.col("same")), "left")
     revisit = F.coalesce(F.col("kept.id") != F.col("id"), F.lit(False))
     kind = (
@@ -116,7 +131,8 @@ def to_warc(records: DataFrame, revisit_from: int = 1000) -> DataFrame:
     )
     body = F.when(revisit, F.expr("substring(content, 1, head)")).otherwise(F.col("content"))
     mime = F.when(F.col("http"), "application/http; msgtype=response").otherwise(F.col("mime"))
-    date = F.regexp_replace("date", r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
+    full = F.when(F.col("date").rlike(r"^\d{8,14}$"), F.rpad("date", 14, "0")).otherwise(F.col("date"))
+    date = F.regexp_replace(full, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
     header = F.concat(
         F.lit("WARC/1.0\r\n"), _header("WARC-Type", kind), _header("WARC-Record-ID", F.col("id")), _header("WARC-Date", date),
         _header("WARC-Target-URI", F.when(kind != "warcinfo", F.col("url"))), _header("WARC-IP-Address", F.col("ip")),
@@ -128,12 +144,34 @@ def to_warc(records: DataFrame, revisit_from: int = 1000) -> DataFrame:
         _header("WARC-Refers-To-Target-URI", F.when(revisit, F.col("kept.url"))),
         _header("X-Payload-Length", F.when(revisit, F.col("size").cast("string"))),
         _header("Content-Type", mime), _header("Content-Length", F.length(body).cast("string")), F.lit("\r\n"))
-    return joined.select(F.concat(header.cast("binary"), body, F.lit(b"\r\n\r")).cast("string").alias("value"))
+    return joined.select(F.concat(header.cast("binary"), body, F.lit(b"\r\n\r\n")).alias("value"))
+
+
+def write_warc(records: DataFrame, folder: str) -> None:
+    """Write whole WARC records (``value``, binary) into a new folder, each as a gzip member of its own.
+
+    A member ends in the upper byte of its length, which is zero below 16 MB.
+    The text writer adds that byte, as what it puts behind each line; longer
+    records are followed by an empty member that ends in it.
+    """
+
+    def compressed(batches):
+        held, size = [], 0
+        for value in (value.as_py() for batch in batches for value in batch["value"]):
+            data = gzip.compress(value, mtime=0)
+            held.append((data if data[-1] == 0 else data + gzip.compress(b"", mtime=0))[:-1])
+            size += len(data)
+            if size > HANDED_ON:
+                yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["value"])
+                held, size = [], 0
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["value"])
+
+    records.select("value").mapInArrow(compressed, "value binary").select(F.col("value").cast("string")).write.text(folder, lineSep="\0")
 
 
-def convert(spark: SparkSession, arc_folder: str, warc_folder: str, revisit_from: int = 1000) -> None:
-    """Write the records of all ARC files in one folder as gzipped WARC files into another, new one."""
-    to_warc(read_arc(spark, arc_folder), revisit_from).write.text(warc_folder, compression="gzip", lineSep="\n")
+def convert(spark: SparkSession, arc_folder: str, warc_folder: str, revisit_from: int = 1000, order: Column | None = None) -> None:
+    """Write the records of all ARC files in one folder as gzipped WARC files into another, new one; see ``to_warc``."""
+    write_warc(to_warc(read_arc(spark, arc_folder), revisit_from, order), warc_folder)
 
 
 def warc_records(path: str, content: bytes):
@@ -150,8 +188,9 @@ def warc_records(path: str, content: bytes):
             headers[name.strip()] = value.strip()
         body, http = stream.read(int(headers["Content-Length"])), None
         if headers.get("Content-Type", "").startswith("application/http"):
-            head, end, body = body.partition(b"\r\n\r\n")
-            http = (head + end).decode("latin-1")
+            end = BLANK_LINE.search(body)
+            at = end.end() if end else len(body)
+            http, body = body[:at].decode("latin-1"), body[at:]
         yield (headers, http, None if headers["WARC-Type"] == "revisit" else body), len(body)
 
 

@@ -8,7 +8,8 @@ text. A logistic calibration turns both into the probability that the text is
 good.
 
 A text that is NULL or empty scores like the shortest text there is. Without
-labels of both kinds every text scores 0.5.
+labels of both kinds, or with too few labelled texts to train dictionaries on,
+every text scores 0.5.
 """
 
 import numpy as np
@@ -66,18 +67,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, eligible: Column | None = No
     try:
         if not (sample.texts[0] and sample.texts[1]):
             return QualityModel()
-        model = QualityModel(dictionary(sample.texts[1]), dictionary(sample.texts[0]))
-
+        trained = [dictionary(sample.texts[y]) for y in (1, 0)]
+        if None in trained:
+            return QualityModel()
+        model = QualityModel(*trained)
         model.calibration = fit_calibration(sample, model.features, FEATURES)
         return model
     finally:
         sample.rows.unpersist()
 
 
-def dictionary(texts: list[str]) -> bytes:
-    """A trained dictionary; where there is too little text to train on, the text itself."""
+def dictionary(texts: list[str]) -> bytes | None:
+    """A trained dictionary; None where there is too little text to train on."""
     samples = [data[i:i + 512] for data in (t.encode() for t in texts) for i in range(0, len(data), 512)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(samples)[:DICTIONARY_BYTES].ljust(8, b" ")
+        return None
