@@ -23,26 +23,36 @@ LEAST_QUALITY = 0.3
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out the documents that the quality classifier rejects."""
+    """Leave out the documents that the quality classifier rejects; empty and NULL texts are among them."""
     model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.filter(model.score("text") >= LEAST_QUALITY)
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """doc_id, text and source, and the whole row in ``document``, where no column's name can clash."""
+    return docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines that ten or more sources share out of all documents but the first."""
-    return remove_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Take lines that ten or more sources share out of all documents but the first; ``n_chars`` follows the text."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return remove_shared_lines(_whole(docs)).select(
+        *[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; all texts without words are one group."""
     return keep_one(docs)
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or thin out documents so that all sources count alike, each at most three times over."""
+    """Repeat or thin out documents so that all sources count alike, each at most three times over.
+
+    Documents without a source are a source of their own; those without words go as often as the rest of their source.
+    """
     weights = docs.select("source").distinct().withColumn("weight", F.lit(1))
-    taken = mixed(docs, weights)
-    return taken.select(*docs.columns, F.explode(F.expr("if(times > 0, sequence(1, times), array())"))).select(docs.columns)
+    taken = mixed(_whole(docs), weights).filter(F.col("times") > 0)
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "times")).alias("copy")).select("document.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
