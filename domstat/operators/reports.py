@@ -257,3 +257,28 @@ def description_year_mismatch(houses: DataFrame) -> DataFrame:
         houses.select("house_id", "maintenance_year", F.when(stated != "", stated.cast("int")).alias("stated_year"))
         .filter(F.col("stated_year").isNotNull() & (y.isNull() | (y != F.col("stated_year"))))
     )
+
+
+#: How descriptions name the company that manages a building.
+COMPANY_PATTERN = r"(?s)под управлением (.*?»)"
+
+
+def company_names(houses: DataFrame) -> DataFrame:
+    """Per management-company id the name that most of its buildings' descriptions state.
+
+    Returns communal_service_id, company_name (ties to the smaller name, NULL if
+    none is stated), stating_rows, names (how many different ones are stated)
+    and rows. Rows are first counted by id and name, so that a company with very
+    many buildings is no hot spot.
+    """
+    stated = F.regexp_extract("description", COMPANY_PATTERN, 1)
+    counted = (
+        houses.filter(F.col("communal_service_id").isNotNull())
+        .groupBy("communal_service_id", F.when(stated != "", stated).alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    best = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("less"), "name")))
+    return counted.groupBy("communal_service_id").agg(
+        best.alias("best"), F.count("name").alias("names"), F.sum("n").alias("rows")
+    ).select(
+        "communal_service_id", F.col("best.name").alias("company_name"),
+        F.coalesce(-F.col("best.less"), F.lit(0)).cast("long").alias("stating_rows"), "names", "rows")

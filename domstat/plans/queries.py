@@ -300,6 +300,13 @@ def same_building_groups(spark, folder):
     return components.same_building_groups(houses(spark, folder))
 
 
+def merged_buildings_job(spark, folder):
+    """One stored record per real building, so that reports do not count a building twice."""
+    path, rows = new_folder(spark, "merged_buildings"), houses(spark, folder)
+    duplicates.merged_buildings(rows, components.same_building_groups(rows)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def map_density_cells(spark, folder):
     """Buildings, their area and mean year per map cell at eleven zoom levels, for heat maps."""
     return geography.density_cells(houses(spark, folder))
@@ -310,6 +317,16 @@ def misplaced_buildings(spark, folder):
     return geography.misplaced(houses(spark, folder))
 
 
+def localities_from_neighbours(spark, folder):
+    """A suggested locality for each building that lacks one, from the five nearest buildings that have one."""
+    return geography.suggested_localities(houses(spark, folder))
+
+
+def management_company_names(spark, folder):
+    """The company name that descriptions state for each management-company id, as the registry holds ids only."""
+    return reports.company_names(houses(spark, folder))
+
+
 # Staged text and loading.
 
 def encode_escaped_tsv(spark, folder):

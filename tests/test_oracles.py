@@ -14,7 +14,7 @@ ORDERED = {"top_regions", "top_localities", "top_houses_sql", "top_houses_report
            "min_area_per_region", "sorted_preview", "top_management_companies"}
 # Sums and distances whose last digits depend on the order of the arithmetic.
 DIGITS = {"map_density_cells": 5, "misplaced_buildings": 5}
-TABLES = ("house_rows", "export_files", "export_lines", "staged_lines")
+TABLES = ("house_rows", "export_files", "export_lines", "export_manifests", "staged_lines")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
