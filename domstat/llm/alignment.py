@@ -33,9 +33,9 @@ from domstat.workspace import ensure_checkpoint_dir
 #: A space between two characters that are not white space: a word starts here.
 WORD_START = re.compile(r" (?<=\S )(?=\S)")
 #: Words whose alignment a task remembers; the frequent ones come early.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Bytes of text that are aligned at once.
-AT_ONCE = 4 << 20
+AT_ONCE = 2 << 20
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 

@@ -19,7 +19,7 @@ import os
 from array import array
 from bisect import bisect_left, insort
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,7 +29,7 @@ from domstat.workspace import ensure_checkpoint_dir
 #: Rows of one size that are ranked together.
 SHARE_ROWS = 100_000
 #: Words whose ids a task remembers; the frequent ones come early.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Bytes of tokens that a task hands on at once.
 HANDED_ON = 4 << 20
 
@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    columns = ["doc_id", "piece", "start", "length", "tokens"]
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("tokens", pa.binary())])
     lowercase = "Lowercase" in json.dumps(json.loads(definition).get("normalizer"))
 
     def encoded(batches):
@@ -52,7 +52,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
         end = array("I", [end_id]).tobytes()
         out, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            # One text at a time leaves the batch, which may hold very long ones.
+            for doc_id, text in ((i.as_py(), t.as_py()) for i, t in zip(batch["doc_id"], batch["text"], strict=True)):
                 data = (text or "").encode()
                 # Capitals share the entry of small letters, unless that could make a special token.
                 words = (data if b"<|" in data or not lowercase else data.lower()).replace(b"\n", b" ").split(b" ")
@@ -75,14 +76,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
                     out.append((doc_id, piece, at // 4, len(tokens) // 4, tokens))
                 held += len(ids)
                 if held > HANDED_ON:
-                    yield pd.DataFrame(out, columns=columns)
+                    yield frame(out)
                     out, held = [], 0
         if out:
-            yield pd.DataFrame(out, columns=columns)
+            yield frame(out)
 
-    # As text, ids stay exact beside missing ones.
-    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
-        encoded, "doc_id string, piece int, start long, length long, tokens binary").withColumn("doc_id", F.col("doc_id").cast("long"))
+    def frame(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        encoded, "doc_id long, piece int, start long, length long, tokens binary")
 
 
 def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:

@@ -12,8 +12,10 @@ labels of both kinds, or with too few labelled texts to train dictionaries on,
 every text scores 0.5.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,28 +38,30 @@ class QualityModel:
     def __getstate__(self):
         return self.__dict__ | {"_sizes": None}
 
-    def features(self, texts: pd.Series) -> np.ndarray:
+    def features(self, texts: Iterable[str | None]) -> np.ndarray:
         if self._sizes is None:
             parameters = zstandard.ZstdCompressionParameters.from_level(3, write_content_size=False, write_dict_id=False)
             self._sizes = [size_with(zstandard.ZstdCompressionDict(d), parameters) for d in (self.good, self.bad)]
         good, bad = self._sizes
-        out = np.empty((len(texts), FEATURES))
-        for i, text in enumerate(texts):
+        out = []
+        for text in texts:
             data = (text or "").encode()
             windows = [data[k:k + WINDOW] for k in range(0, max(len(data), 1), WINDOW)]
             g, b, n = sum(map(good, windows)), sum(map(bad, windows)), len(data) + 16
             gain, size = (b - g) / n, min(g, b) / n
-            out[i] = gain, size, gain * gain, size * size, gain * size, 1 / np.log(n)
-        return out
+            out.append((gain, size, gain * gain, size * size, gain * size, 1 / np.log(n)))
+        return np.array(out).reshape(-1, FEATURES)
 
     def score(self, text: Column | str) -> Column:
         if self.calibration is None:
             return F.lit(0.5)
 
-        def scores(texts: pd.Series) -> pd.Series:
-            return pd.Series(self.calibration(self.features(texts)))
+        def scores(texts: pa.Array) -> pa.Array:
+            # A few texts at a time, so that a task never holds a whole batch twice.
+            parts = [self.calibration(self.features(texts.slice(i, 256).to_pylist())) for i in range(0, len(texts), 256)]
+            return pa.array(np.concatenate([np.empty(0), *parts]))
 
-        return F.pandas_udf(scores, DoubleType())(text)
+        return F.arrow_udf(scores, DoubleType())(text)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, eligible: Column | None = None, label: str = "quality",
