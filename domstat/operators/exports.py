@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from domstat.functions.csvtext import CSV_RECORD_OPTIONS, csv_field_count
 from domstat.functions.missing import missing_to_null
 from domstat.operators.cleaning import clean_column
-from domstat.schema import HOUSE_COLUMNS
+from domstat.schema import DOUBLE_COLUMNS, HOUSE_COLUMNS, INTEGER_COLUMNS, LOCALE_DECIMAL_COLUMNS
 from domstat.workspace import ensure_checkpoint_dir
 
+NUMBER_COLUMNS = tuple(c for c in HOUSE_COLUMNS if c in DOUBLE_COLUMNS + INTEGER_COLUMNS + LOCALE_DECIMAL_COLUMNS)
 RECORD_SCHEMA = ", ".join(f"`{c}` STRING" for c in HOUSE_COLUMNS)
 
 
@@ -152,6 +153,57 @@ def monthly_stock(files: DataFrame, records: DataFrame, key: str = "house_id") -
         F.explode(months).alias("month"), "region", "buildings", F.when(F.col("with_area") > 0, F.col("area").cast("double")).alias("total_area"))
 
 
+def export_drift(files: DataFrame, lines: DataFrame, columns=NUMBER_COLUMNS, sketch_size: int = 1000, steps: int = 500) -> DataFrame:
+    """Per export and number column: how far its values lie from those of all earlier exports.
+
+    ``distance`` is the largest difference between the two cumulative
+    distributions, from 0 (alike) to 1 (apart), and NULL where either side has
+    no values. Missing shares are NULL where there are no records. Of each
+    file name the delivery that landed first counts.
+
+    Each export is reduced to one quantile sketch a column, and the sketches
+    are merged in export order, so records are read and shuffled once however
+    many exports there are. Both distributions are compared at ``steps``
+    quantiles of each; with the sketches' own error of about 0.3% the distance
+    is right to about 0.01.
+    """
+    first = F.struct("landed_at", "file_id")
+    deliveries = files.groupBy("file_name").agg(
+        F.min_by("file_id", first).alias("file_id"), F.min_by("exported_at", first).alias("exported_at"))
+    sketched = delivery_records(deliveries, lines).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count(c).alias(f"{c}_n") for c in columns],
+        *[F.kll_sketch_agg_double(F.col(c).cast("double"), F.lit(sketch_size)).alias(f"{c}_sketch") for c in columns],
+    )
+    column = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(f"{c}_n", F.lit(0)).alias("n_values"),
+                 F.when(F.col(f"{c}_n") > 0, F.col(f"{c}_sketch")).alias("sketch"))
+        for c in columns
+    ]))
+    exports = deliveries.join(sketched, "file_id", "left").select(
+        "file_name", "exported_at", F.coalesce("records", F.lit(0)).alias("records"), column.alias("of")).select("*", "of.*")
+    earlier = Window.partitionBy("column_name").orderBy("exported_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    beside = exports.select(
+        "*", F.sum("records").over(earlier).alias("earlier_records"), F.sum("n_values").over(earlier).alias("earlier_values"),
+        F.kll_merge_agg_double("sketch").over(earlier).alias("earlier_sketch"))
+    both = (F.col("n_values") > 0) & (F.col("earlier_values") > 0)
+    shares = F.array(*[F.lit((i + 0.5) / steps) for i in range(steps)])
+
+    def quantiles(sketch: str, sign: int):
+        return F.transform(F.kll_sketch_get_quantile_double(sketch, shares), lambda v: F.struct(v.alias("value"), F.lit(sign).alias("sign")))
+
+    # Walking both lists of quantiles in one order, the running sum is how far the distributions lie apart there.
+    export = ["file_name", "column_name", "exported_at", "n_values", "records", "earlier_values", "earlier_records"]
+    steps_taken = F.when(both, F.concat(quantiles("sketch", 1), quantiles("earlier_sketch", -1)))
+    walked = beside.select(*export, F.explode_outer(steps_taken).alias("at"))
+    apart = F.sum("at.sign").over(Window.partitionBy("file_name", "column_name").orderBy("at.value"))
+    return walked.withColumn("apart", F.abs(apart)).groupBy(*export).agg(F.max("apart").alias("apart")).select(
+        "file_name", "column_name", "exported_at", "n_values",
+        (1 - F.col("n_values") / F.nullif("records", F.lit(0))).alias("missing_share"),
+        (1 - F.col("earlier_values") / F.nullif("earlier_records", F.lit(0))).alias("earlier_missing_share"),
+        (F.col("apart") / steps).alias("distance"))
+
+
 def _same_values(values, left, right) -> F.Column:
     """NULL-safe equality of two structs' fields."""
     same = F.lit(True)

@@ -29,7 +29,7 @@ from domstat.operators.cleaning import (
 from domstat.plans import jobs
 from domstat.schema import HOUSE_COLUMNS, HOUSES
 from domstat.sinks.jdbc import range_predicates, read_jdbc, write_jdbc
-from domstat.sinks.tables import create_table, reload_table as reload_table_op, write_sorted
+from domstat.sinks.tables import create_table, reload_by_place, reload_table as reload_table_op, write_sorted
 from domstat.sinks.tsv import read_result_lines, to_escaped_lines, write_escaped_tsv as write_lines, write_result
 from domstat.sources.csv import header_columns
 from domstat.sources.tsv import check_field_count, decode_lines, read_escaped_tsv
@@ -416,6 +416,14 @@ def reload_table(spark, folder):
     return spark.table(table)
 
 
+def table_by_place(spark, folder):
+    """The building table stored so that near buildings share files, with the file of each row."""
+    table = _unique_name("houses_by_place")
+    create_table(spark, table, f"{new_folder(spark, 'by_place')}/table")
+    reload_by_place(houses(spark, folder), table)
+    return spark.table(table).select(*HOUSE_COLUMNS, F.col("_metadata.file_name").alias("file"))
+
+
 def write_jdbc_batched(spark, folder):
     """The cleaned rows after two batched JDBC loads, read back from the database."""
     # Embedded in-memory Derby: visible only inside this JVM, so this query
@@ -488,3 +496,8 @@ def monthly_stock_by_region(spark, folder):
     """Buildings and total area per region at the end of every month, to show how the recorded stock developed."""
     files = read_table(spark, folder, "export_files")
     return exports.monthly_stock(files, exports.accepted_records(files, read_table(spark, folder, "export_lines")))
+
+
+def export_drift(spark, folder):
+    """Per export and number column, how far the values lie from all earlier exports', to spot broken exports."""
+    return exports.export_drift(read_table(spark, folder, "export_files"), read_table(spark, folder, "export_lines"))

@@ -64,3 +64,36 @@ def reload_table(df: DataFrame, name: str, strict: bool = False, sort: bool = Tr
     rows = rows.observe(observation, F.count_if(required_null_flag(REQUIRED_COLUMNS)).alias("required_null_rows"))
     rows.write.insertInto(name, overwrite=True)
     return observation.get["required_null_rows"]
+
+
+def reload_by_place(df: DataFrame, name: str, strips: int = 4, tiles: int = 4, seed: int = 1) -> int:
+    """Full refresh as ``reload_table``, with near buildings in one file, so that a map window reads few files.
+
+    The located rows are cut into ``strips`` of latitude and each strip into
+    ``tiles`` of longitude, all of about equal row counts; each tile is one
+    file. Rows on a cut, such as many at one spot, are spread over the tiles
+    that meet there. Rows without a valid position go to files of their own.
+    """
+    rows = conform(df)
+    located = F.coalesce(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180), F.lit(False))
+    row = F.struct(*rows.columns)
+    spots = rows.select(row.alias("row"), "latitude", "longitude", located.alias("located"), F.rand(seed).alias("u"), F.rand(seed + 1).alias("v"))
+
+    def cuts(column: str, parts: int):
+        return F.percentile_approx(F.when(F.col("located"), F.col(column)), [i / parts for i in range(1, parts)], 100_000).alias("cuts")
+
+    def part(column: str, found, spread: str):
+        below = F.size(F.filter(found, lambda c: c < F.col(column)))
+        upto = F.size(F.filter(found, lambda c: c <= F.col(column)))
+        return (below + F.floor(F.col(spread) * (upto - below + 1))).cast("int")
+
+    whole = spots.agg(F.count_if("located").alias("located"), F.count_if(~F.col("located")).alias("others"), cuts("latitude", strips)).first()
+    in_strips = spots.withColumn("strip", F.when(F.col("located"), part("latitude", F.lit(whole["cuts"] or [0.0]), "u")))
+    by_strip = {r["strip"]: r["cuts"] for r in in_strips.filter("located").groupBy("strip").agg(cuts("longitude", tiles)).collect()}
+    # Files of rows without a position get no larger than the others.
+    rest = max(1, min(strips * tiles, -(-whole["others"] * strips * tiles // max(whole["located"], 1))))
+    strip_cuts = F.element_at(F.lit([by_strip.get(i) or [0.0] for i in range(strips)]), F.col("strip") + 1)
+    tile = F.when(F.col("located"), F.col("strip") * tiles + part("longitude", strip_cuts, "v")).otherwise(
+        strips * tiles + F.floor(F.col("u") * rest).cast("int"))
+    placed = in_strips.withColumn("tile", tile).repartitionById(strips * tiles + rest, "tile").select("row.*")
+    return reload_table(placed.sortWithinPartitions("latitude", "longitude"), name, sort=False)
