@@ -4,7 +4,9 @@ A line's spread is the number of distinct sites that hold it. Each line hash
 gets a HyperLogLog sketch of its sites, and the sketches merge as partial
 aggregates do, so a line that stands in a third of all documents is no hot
 spot. Sketches settle all lines but those whose estimate lies near the limit;
-these are counted exactly. Lines that reach the limit go from every document
+these are counted exactly. The lines found are few; as long as their counted number
+allows, every task gets them all, so the documents' lines need not be dealt by
+line and a very common one stays spread. Lines that reach the limit go from every document
 but the one that holds them first, by doc_id, so no content is lost where
 whole documents are copied across sites.
 
@@ -23,6 +25,8 @@ from domstat.workspace import ensure_checkpoint_dir
 #: Sketches of 2^10 registers err by 3.3% (one standard error).
 SKETCH_LOG_SIZE = 10
 STANDARD_ERROR = 0.033
+#: Up to so many lines (under 100 bytes each) are sent to every task.
+BROADCAST_ROWS = 500_000
 
 
 def site_lines(docs: DataFrame, site: str) -> DataFrame:
@@ -35,6 +39,11 @@ def site_lines(docs: DataFrame, site: str) -> DataFrame:
     )
 
 
+def to_every_task(found: DataFrame) -> DataFrame:
+    """``found``, a stored table, marked for broadcast if it is small enough."""
+    return F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+
+
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """Rows (line, first) of lines on at least ``min_sites`` sites; ``first`` is where each stands first."""
     margin = max(1.0, 4 * STANDARD_ERROR * min_sites)
@@ -44,7 +53,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     ).filter(F.col("sites") >= min_sites - margin).checkpoint()
     near = spread.filter(F.col("sites") <= min_sites + margin).select("line")
     exact = (
-        lines.join(near, "line", "left_semi").select("line", "site").distinct()
+        lines.join(to_every_task(near), "line", "left_semi").select("line", "site").distinct()
         .groupBy("line").agg(F.count(F.lit(1)).alias("exact")).filter(F.col("exact") >= min_sites)
     )
     return spread.filter(F.col("sites") > min_sites + margin).select("line", "first").unionByName(
@@ -55,7 +64,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, site: str = "sourc
     """``docs`` with shared lines taken out of ``text``, and their number in ``removed_lines``."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = site_lines(docs, site)
-    spread = widespread_lines(lines, min_sites)
+    spread = to_every_task(widespread_lines(lines, min_sites).checkpoint())
     here = F.struct("doc_id", "text_hash", "position")
     removed = (
         lines.join(spread, "line").filter(~here.eqNullSafe(F.col("first")))

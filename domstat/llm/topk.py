@@ -14,7 +14,7 @@ The best k of each block hold the best k of all. Ties go to the smaller
 vec_id. Rows with the query's own vec_id are never its candidates; where there
 are fewer than k others, all are returned. Vectors that are NULL or hold a NULL
 or non-finite component take no part; shorter vectors are taken as padded with
-zeros. Equal rows count once each as candidates.
+zeros. Equal rows count once each as candidates, and ask only once as queries.
 """
 
 import numpy as np
@@ -37,6 +37,7 @@ def integer_vectors(vectors: DataFrame, scale: int) -> DataFrame:
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """Returns query_id, rank (from 1), vec_id and score; both inputs hold vec_id and vector."""
+    queries = queries.dropDuplicates(["vec_id", "vector"])
     sizes = [max(1, -(-frame.count() // size)) for frame, size in ((queries, QUERIES), (candidates, CANDIDATES))]
     block = [F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in sizes]
     every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in sizes]

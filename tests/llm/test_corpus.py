@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from domstat.llm import archives, digest, mixing, packing, simhash, topk, urlfilter
+from domstat.llm import archives, digest, linededup, mixing, packing, simhash, topk, urlfilter
 from domstat.llm.linededup import remove_shared_lines
 from domstat.llm.quality import fit_quality
 from domstat.llm.toxicity import fit_toxicity
@@ -24,6 +24,23 @@ def test_shared_lines_stay_once(spark):
     assert remove_shared_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_shared_lines_equal_a_plain_count(spark, monkeypatch):
+    r = np.random.default_rng(7)
+    lines = [f"line {i}" for i in range(60)] + [" "]
+    # A third of the documents hold one line; line i is on about i sites.
+    rows = [(d, "\n".join([*(["common"] if d % 3 == 0 else []), *(x for i, x in enumerate(lines) if r.random() < (i + 1) / 900)]), f"s{d % 40}") for d in range(900)]
+    sites, first = {}, {}
+    for d, text, site in rows:
+        for at, line in enumerate(text.split("\n")):
+            sites.setdefault(line, set()).add(site)
+            first.setdefault(line, (d, at))
+    want = {d: "\n".join(x for at, x in enumerate(text.split("\n")) if not x.strip() or len(sites[x]) < 15 or first[x] == (d, at)) for d, text, _ in rows}
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    for most in (linededup.BROADCAST_ROWS, 0):
+        monkeypatch.setattr(linededup, "BROADCAST_ROWS", most)
+        assert {x.doc_id: x.text for x in remove_shared_lines(docs, min_sites=15).collect()} == want
+
+
 @pytest.mark.parametrize("piece", [4096, 40])
 def test_gray_index_finds_every_link(piece, monkeypatch):
     monkeypatch.setattr(simhash, "PIECE", piece)
@@ -96,7 +113,8 @@ def test_top_k_equals_brute_force(spark):
     rows = [(i, [float(v) for v in row]) for i, row in enumerate(np.vstack([x, x[:20]]))] + [(900, None), (901, [float("nan")] * 8)]
     vectors = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 256)
     got = {}
-    for row in topk.top_k(vectors.filter("vec_id % 50 = 0"), vectors).orderBy("query_id", "rank").collect():
+    asked = vectors.filter("vec_id % 50 = 0")
+    for row in topk.top_k(asked.unionByName(asked), vectors).orderBy("query_id", "rank").collect():
         got.setdefault(row.query_id, []).append((row.vec_id, row.score))
     ints = np.floor(256 * np.vstack([x, x[:20]])).astype(int)
     for i in range(0, 320, 50):
