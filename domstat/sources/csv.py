@@ -10,7 +10,8 @@ file, which turns a CRLF inside a quoted field of a CRLF file into LF. Where
 no field holds a line break, large files can be read in parallel splits.
 
 Columns are taken by their header names. Of each file only the beginning is
-read to learn them; its records are read once.
+read to learn them, and of files with the same header one is parsed for it;
+the records are read once.
 
 A record with more fields than the table is rejected, never truncated; one
 with fewer gets NULL for the missing fields.
@@ -19,6 +20,7 @@ with fewer gets NULL for the missing fields.
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,8 @@ LINE_SEPARATORS = {"CRLF": "\r\n", "LF": "\n", "CR": "\r"}
 
 #: Headers that are read at the same time.
 HEADER_THREADS = 16
+#: Bytes at the start of a file in which its header is looked for.
+HEAD_BYTES = 4096
 
 
 class ExportFile(NamedTuple):
@@ -120,12 +124,34 @@ def manifest_files(manifest: DataFrame, folder: str, name: str = "file_name", li
     return [(f"{base}/{r[0]}", *r[1:]) for r in rows]
 
 
+def plain_header(spark: SparkSession, file: ExportFile, encoding: str = "UTF-16") -> tuple[str, ...] | None:
+    """The trimmed names in a file's first line, or None where only a CSV parser can tell them."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(file.path)
+    try:
+        stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    except Py4JJavaError:
+        # A folder, a pattern or a missing file: left to the CSV reader.
+        return None
+    try:
+        text = jvm.java.lang.String(stream.readNBytes(HEAD_BYTES), file.encoding(encoding))
+    finally:
+        stream.close()
+    line, end, _ = text.partition(file.line_sep or "\n")
+    names = tuple(c.strip(" \t\r\n\ufeff") for c in line.split(","))
+    # Quotes may hold commas and line breaks; names that are empty or repeated get others from the parser.
+    plain = end and '"' not in line and all(names) and len({c.lower() for c in names}) == len(names)
+    return names if plain else None
+
+
 def file_columns(spark: SparkSession, files: list[ExportFile], encoding: str = "UTF-16", columns=HOUSE_COLUMNS) -> list[tuple[str, ...]]:
     """Column names of each file, in the order of its header, trimmed.
 
-    Each header is read by a task that stops after the first record, so a
-    file's size does not matter. A missing file raises an error, and so does
-    one without a header or whose header lacks one of ``columns``.
+    Only the first bytes of each file are looked at. Of the files whose first
+    lines hold the same names, one is parsed by a task that stops after the
+    first record, so neither a file's size nor the number of files matters
+    much. A missing file raises an error, and so does one without a header or whose
+    header lacks one of ``columns``.
     """
 
     def header(file: ExportFile) -> tuple[str, ...]:
@@ -138,7 +164,11 @@ def file_columns(spark: SparkSession, files: list[ExportFile], encoding: str = "
         return names
 
     with ThreadPoolExecutor(HEADER_THREADS) as pool:
-        return list(pool.map(header, files))
+        plain = pool.map(lambda file: plain_header(spark, file, encoding), files)
+        alike = [(file.line_sep, file.encoding(encoding), found or file) for file, found in zip(files, plain, strict=True)]
+        one_of_each = dict(zip(reversed(alike), reversed(files), strict=True))
+        names = dict(zip(one_of_each, pool.map(header, one_of_each.values()), strict=True))
+    return [names[key] for key in alike]
 
 
 def read_export_files(spark: SparkSession, files, encoding: str = "UTF-16", columns=HOUSE_COLUMNS,

@@ -9,7 +9,7 @@ import pytest
 from domstat.functions.csvtext import csv_field_count
 from domstat.functions.tsv import format_double
 from domstat.schema import HOUSE_COLUMNS
-from domstat.sources.csv import infer_column_types, read_export_files
+from domstat.sources.csv import ExportFile, file_columns, infer_column_types, read_export_files
 from domstat.streaming import exports
 from pyspark.sql import functions as F
 
@@ -43,6 +43,18 @@ def test_columns_are_taken_by_header_name(spark, tmp_path):
         read_export_files(spark, [(bad, "LF")])
 
 
+def test_files_with_the_same_header_are_parsed_for_it_once(spark, tmp_path):
+    orders = [HOUSE_COLUMNS, HOUSE_COLUMNS[::-1], ['"house_id"', *HOUSE_COLUMNS[1:]]]
+    padded = lambda k: [c + " " * (k % 7) for c in orders[k % 2]]
+    jobs = spark.sparkContext.statusTracker()
+    files = [ExportFile(write(str(tmp_path), f"{k}.csv", [house(k)], padded(k)), "LF") for k in range(40)]
+    files.append(ExportFile(write(str(tmp_path), "quoted.csv", [house(1)], orders[2]), "LF"))
+    before = set(jobs.getJobIdsForGroup())
+    found = file_columns(spark, files)
+    assert len(set(jobs.getJobIdsForGroup()) - before) <= 3
+    assert found == [tuple(orders[k % 2]) for k in range(40)] + [tuple(HOUSE_COLUMNS)]
+
+
 def test_column_types(spark):
     rows = [("1", "3000000000", "1.5", "x", None), ("-2", "4", "NaN", "1", None)]
     found = infer_column_types(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), list("abcde"))
