@@ -9,8 +9,10 @@ the line ending looked up per file in a delivery manifest, then cleaned.
 
 Each job runs with the ``availableNow`` trigger: it processes every file
 that has landed, then stops, so it can be scheduled or run continuously.
-Micro-batches take up to ``files_per_batch`` files in landing (modification
-time) order; within a batch the results do not depend on file order.
+Micro-batches take files in landing (modification time) order until they hold
+``BATCH_BYTES``, so that many small files cost no more than a few large ones,
+or up to ``files_per_batch`` files where that is given; within a batch the
+results do not depend on file order.
 Writes are idempotent per micro-batch (a replayed batch leaves completed
 output alone and replaces incomplete output), which gives exactly-once
 results together with the checkpoint.
@@ -33,15 +35,18 @@ INGESTED = T.StructType(
 
 # Fixed schema of Spark's binaryFile source; only ``path`` is read.
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+#: Bytes of newly landed files that a micro-batch takes.
+BATCH_BYTES = 1 << 30
 
 
-def landed_paths(spark: SparkSession, landing_dir: str, pattern: str = "*.csv", files_per_batch: int = 1) -> DataFrame:
+def landed_paths(spark: SparkSession, landing_dir: str, pattern: str = "*.csv", files_per_batch: int | None = None) -> DataFrame:
     """Stream of newly landed file paths, oldest first (file contents are not read)."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         # Remember every name taken in, however old its modification time, so a
         # file landing with an old time stamp is still read (and a name is never
         # read twice).
@@ -51,13 +56,18 @@ def landed_paths(spark: SparkSession, landing_dir: str, pattern: str = "*.csv",
     )
 
 
-def _with_manifest(paths: list[str], manifest: DataFrame | None) -> list[tuple]:
+def _of_files(spark: SparkSession, manifest: DataFrame, names: list[str]) -> DataFrame:
+    """The manifest's rows for the files."""
+    return manifest.join(spark.createDataFrame([(name,) for name in names], "file_name string"), "file_name", "left_semi")
+
+
+def _with_manifest(spark: SparkSession, paths: list[str], manifest: DataFrame | None) -> list[tuple]:
     """(path, line_end, byte_order) of the files, both None where the manifest lacks the file or the column."""
     known = {}
     if manifest is not None and paths:
         names = [path.rsplit("/", 1)[-1] for path in paths]
         order = F.col("byte_order") if "byte_order" in manifest.columns else F.lit(None).cast("string")
-        for row in manifest.filter(F.col("file_name").isin(names)).select("file_name", "line_end", order).distinct().collect():
+        for row in _of_files(spark, manifest, names).select("file_name", "line_end", order).distinct().collect():
             known[row[0]] = tuple(row[1:])
     return [(path, *known.get(path.rsplit("/", 1)[-1], (None, None))) for path in paths]
 
@@ -101,7 +111,7 @@ def _run(query_builder, checkpoint: str):
 
 
 def run_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                      manifest: DataFrame = None, pattern: str = "*.csv", files_per_batch: int = 8) -> None:
+                      manifest: DataFrame = None, pattern: str = "*.csv", files_per_batch: int | None = None) -> None:
     """Append the records of every newly landed file to the building table folder.
 
     Each micro-batch writes its own ``batch_id=N`` sub-folder. A batch
@@ -114,7 +124,7 @@ def run_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, che
         if _committed(spark, target):
             # A replayed batch whose output is complete: keep the files readers may already have seen.
             return
-        files = _with_manifest([row.path for row in batch.collect()], manifest)
+        files = _with_manifest(spark, [row.path for row in batch.collect()], manifest)
         if files:
             cleaned_records(spark, files).write.mode("overwrite").parquet(target)
 
@@ -202,7 +212,7 @@ def run_snapshot_upsert(spark: SparkSession, landing_dir: str, table_dir: str, c
         listed = {row[0] for row in exported.filter(F.col("file_name").isin(names)).select("file_name").collect()}
         taken = [(path, file, file in listed) for path, file in zip(paths, names, strict=True)]
         spark.createDataFrame(taken, TAKEN).coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/taken/{name}")
-        files = _with_manifest([path for path, _, known in taken if known], manifest)
+        files = _with_manifest(spark, [path for path, _, known in taken if known], manifest)
         if files:
             _changes_of(spark, files, exported).write.mode("overwrite").parquet(f"{table_dir}/changes/{name}")
 

@@ -79,6 +79,19 @@ def landing(spark, tmp_path):
     return landing, str(tmp_path), manifest
 
 
+def test_many_small_files_share_a_batch(spark, landing, monkeypatch):
+    folder, work, manifest = landing
+    for k in range(4, 24):
+        write(folder, f"{k}.csv", [house(k)])
+    exports.run_export_ingest(spark, folder, f"{work}/t", f"{work}/c", manifest)
+    assert exports.read_ingested(spark, f"{work}/t").count() == 23
+    assert len([name for name in os.listdir(f"{work}/t") if name.startswith("batch_id=")]) == 1
+    # A file larger than a batch still gets one.
+    monkeypatch.setattr(exports, "BATCH_BYTES", 1)
+    exports.run_export_ingest(spark, folder, f"{work}/t2", f"{work}/c2", manifest)
+    assert exports.read_ingested(spark, f"{work}/t2").count() == 23
+
+
 def test_snapshot_survives_stops(spark, landing):
     folder, work, manifest = landing
     run = lambda: exports.run_snapshot_upsert(spark, folder, f"{work}/t", f"{work}/c", manifest, files_per_batch=1)
