@@ -182,7 +182,7 @@ def _changes_of(spark: SparkSession, files: list[tuple], exported: DataFrame) ->
 
 
 def run_snapshot_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                        manifest: DataFrame, pattern: str = "*.csv", files_per_batch: int = 8, removals: DataFrame = None) -> None:
+                        manifest: DataFrame, pattern: str = "*.csv", files_per_batch: int | None = None, removals: DataFrame = None) -> None:
     """Merge newly landed files into the current building table keyed by house_id.
 
     For each id the current row comes from the latest export (exported_at
@@ -209,7 +209,7 @@ def run_snapshot_upsert(spark: SparkSession, landing_dir: str, table_dir: str, c
 
     def store(paths: list[str], name: str) -> None:
         names = [path.rsplit("/", 1)[-1] for path in paths]
-        listed = {row[0] for row in exported.filter(F.col("file_name").isin(names)).select("file_name").collect()}
+        listed = {row[0] for row in _of_files(spark, exported, names).select("file_name").collect()}
         taken = [(path, file, file in listed) for path, file in zip(paths, names, strict=True)]
         spark.createDataFrame(taken, TAKEN).coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/taken/{name}")
         files = _with_manifest(spark, [path for path, _, known in taken if known], manifest)
