@@ -92,6 +92,18 @@ def test_many_small_files_share_a_batch(spark, landing, monkeypatch):
     assert exports.read_ingested(spark, f"{work}/t2").count() == 23
 
 
+def test_removals_of_many_small_files_are_merged_in_one_batch(spark, landing):
+    folder, work, _ = landing
+    for k in range(4, 24):
+        write(folder, f"{k}.csv", [house(k)])
+    names = [(f"{k}.csv", "LF", k) for k in range(1, 24)]
+    manifest = spark.createDataFrame(names, "file_name string, line_end string, at int").withColumn("exported_at", F.timestamp_seconds("at"))
+    removals = spark.createDataFrame([(f"{k}.csv", str(k)) for k in range(4, 14)], "file_name string, house_id string")
+    exports.run_snapshot_upsert(spark, folder, f"{work}/t", f"{work}/c", manifest, removals=removals)
+    assert {r.house_id for r in exports.read_snapshot(spark, f"{work}/t").collect()} == {"1", "2", *map(str, range(14, 24))}
+    assert len([name for name in os.listdir(f"{work}/t/changes") if "=" in name]) == 1
+
+
 def test_snapshot_survives_stops(spark, landing):
     folder, work, manifest = landing
     run = lambda: exports.run_snapshot_upsert(spark, folder, f"{work}/t", f"{work}/c", manifest, files_per_batch=1)
