@@ -14,8 +14,8 @@ from domstat.workspace import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
-#: The neighbour search goes down from one cell of 512 degrees to cells of 1/128 degree, by 4 x 4 cells a step.
-FINEST_CELLS, STEPS = 128, 8
+#: The neighbour search goes down from one cell of 512 degrees by 4 x 4 cells a step, at most to cells of 1/32768 degree (about 3 m).
+FINEST_CELLS, STEPS = 1 << 15, 12
 #: A level's cells are looked up in every task up to this number, else joined.
 BROADCAST_ROWS = 200_000
 #: Cells this fine (about 2 m) hold few distinct coordinates of one locality.
@@ -112,24 +112,28 @@ def nearest_places(points: DataFrame, places: DataFrame, k: int = 5) -> DataFram
     and the farthest corners of its cells say within which distance ``k`` places
     lie for certain; cells wholly beyond that are left behind. So a point meets
     few cells on each level, however far or crowded its neighbourhood is, and
-    compares itself only with the places of the last few.
+    compares itself only with the places of the last few. The search ends at the
+    level where a place shares its cell with fewer than ``k`` others on average,
+    so that a denser map means smaller cells, not more places to compare.
     """
     ensure_checkpoint_dir(points.sparkSession)
     cell = lambda column, shift: F.floor((F.col(column) + shift) * FINEST_CELLS)
     held = places.select(
         "name", "n", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"),
         cell("latitude", 90).alias("row"), cell("longitude", 180).alias("column")).checkpoint()
-    finest = held.groupBy("row", "column").agg(F.least(F.sum("n"), F.lit(k)).alias("count")).checkpoint()
+    finest = held.groupBy("row", "column").agg(F.least(F.sum("n"), F.lit(k)).alias("count"), F.count(F.lit(1)).alias("places")).checkpoint()
     point = Window.partitionBy("latitude", "longitude")
 
     found = points.select("latitude", "longitude", F.lit(0).cast("long").alias("row"), F.lit(0).cast("long").alias("column"))
     for step in range(1, STEPS + 1):
         up = 2 * (STEPS - step)
         at = [F.shiftright(c, up).alias(c) for c in ("row", "column")]
-        cells = finest.groupBy(*at).agg(F.least(F.sum("count"), F.lit(k)).alias("count")).withColumns(
+        cells = finest.groupBy(*at).agg(F.least(F.sum("count"), F.lit(k)).alias("count"), F.sum("places").alias("places")).withColumns(
             {"_row": F.shiftright("row", 2), "_column": F.shiftright("column", 2)})
         width = 2 ** up / FINEST_CELLS
-        if cells.count() <= BROADCAST_ROWS:
+        together = F.sum(F.col("places").cast("double") * F.col("places")) / F.sum("places")
+        number, crowd = cells.agg(F.count(F.lit(1)), together).first()
+        if number <= BROADCAST_ROWS:
             cells = F.broadcast(cells)
         middle = [(F.col("row") + 0.5) * width - 90, (F.col("column") + 0.5) * width - 180]
         # From the middle along its parallel and then north or south: no place in the cell is farther.
@@ -145,6 +149,9 @@ def nearest_places(points: DataFrame, places: DataFrame, k: int = 5) -> DataFram
             .filter(F.col("enough").isNull() | (F.col("nearest") <= F.col("enough") + 0.002))
             .select("latitude", "longitude", "row", "column")
         )
+        if (crowd or 0) <= k:
+            break
+    held = held.withColumns({c: F.shiftright(c, up) for c in ("row", "column")})
     metres = F.floor(distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")) * 1000)
     near = found.join(held, ["row", "column"]).groupBy("latitude", "longitude", "name", metres.alias("metres")).agg(F.sum("n").alias("n"))
     before = F.sum("n").over(point.orderBy("metres", "name")) - F.col("n")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 from domstat.operators import components, duplicates, geography
 from domstat.schema import HOUSE_COLUMNS, HOUSES
+from pyspark.sql import functions as F
 
 
 def building(number, latitude, longitude, locality=None, address="a", **more):
@@ -46,6 +47,26 @@ def test_suggested_localities(spark):
     assert len(alone) == len(got) and {r.votes for r in alone} == {None}
 
 
+def test_crowded_places_are_told_apart_by_smaller_cells(spark, monkeypatch):
+    r = random.Random(5)
+    places = [((55 + r.random() / 200, 37 + r.random() / 200), r.choice("ABCD")) for _ in range(3000)]
+    open_ = [(55 + r.random() / 200, 37 + r.random() / 200) for _ in range(100)]
+    compared, distance = spark.sparkContext.accumulator(0), geography.distance_km
+
+    def counted(south, west, north, east):
+        if str(north) == "Column<'_lat'>":
+            south = F.udf(lambda x: (compared.add(1), x)[1], "double")(south)
+        return distance(south, west, north, east)
+
+    monkeypatch.setattr(geography, "distance_km", counted)
+    frame = spark.createDataFrame([(*spot, name, 1) for spot, name in places], "latitude double, longitude double, name string, n long")
+    near = geography.nearest_places(spark.createDataFrame(open_, "latitude double, longitude double"), frame).collect()
+    assert 500 <= compared.value <= 100 * 300
+    for point in open_:
+        want = sorted((metres(point, place), name) for place, name in places)[:5]
+        assert sorted((x.metres, x.name) for x in near if (x.latitude, x.longitude) == point for _ in range(x.n)) == want
+
+
 def test_merged_buildings(spark):
     r = random.Random(6)
     rows = [building(r.randrange(40), r.choice([1.0, 2.0, None]), r.choice([1.0, 2.0]), r.choice(["A", None]), r.choice("abcdefgh"),
