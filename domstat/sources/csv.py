@@ -18,6 +18,7 @@ with fewer gets NULL for the missing fields.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -36,6 +37,23 @@ LINE_SEPARATORS = {"CRLF": "\r\n", "LF": "\n", "CR": "\r"}
 HEADER_THREADS = 16
 #: Bytes at the start of a file in which its header is looked for.
 HEAD_BYTES = 4096
+#: Spark's setting for how many tasks look up the files of a read at most.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def shared_listing(spark: SparkSession):
+    """Within this context, each task that lists files takes many of them.
+
+    Spark otherwise starts a task for every single file of a read, which costs
+    far more than looking the file up.
+    """
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
 
 
 class ExportFile(NamedTuple):
@@ -124,24 +142,31 @@ def manifest_files(manifest: DataFrame, folder: str, name: str = "file_name", li
     return [(f"{base}/{r[0]}", *r[1:]) for r in rows]
 
 
-def plain_header(spark: SparkSession, file: ExportFile, encoding: str = "UTF-16") -> tuple[str, ...] | None:
-    """The trimmed names in a file's first line, or None where only a CSV parser can tell them."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(file.path)
-    try:
-        stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
-    except Py4JJavaError:
-        # A folder, a pattern or a missing file: left to the CSV reader.
-        return None
-    try:
-        text = jvm.java.lang.String(stream.readNBytes(HEAD_BYTES), file.encoding(encoding))
-    finally:
-        stream.close()
-    line, end, _ = text.partition(file.line_sep or "\n")
-    names = tuple(c.strip(" \t\r\n\ufeff") for c in line.split(","))
-    # Quotes may hold commas and line breaks; names that are empty or repeated get others from the parser.
-    plain = end and '"' not in line and all(names) and len({c.lower() for c in names}) == len(names)
-    return names if plain else None
+def plain_headers(spark: SparkSession, files: list[ExportFile], encoding: str = "UTF-16") -> list[tuple[str, ...] | None]:
+    """For each file the trimmed names in its first line, or None where only a CSV parser can tell them."""
+    # Looking up a class or the configuration takes longer than opening a file, so it is done once.
+    path_of, text_of = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.lang.String
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def header(file: ExportFile) -> tuple[str, ...] | None:
+        path = path_of(file.path)
+        try:
+            stream = path.getFileSystem(conf).open(path)
+        except Py4JJavaError:
+            # A folder, a pattern or a missing file: left to the CSV reader.
+            return None
+        try:
+            text = text_of(stream.readNBytes(HEAD_BYTES), file.encoding(encoding))
+        finally:
+            stream.close()
+        line, end, _ = text.partition(file.line_sep or "\n")
+        names = tuple(c.strip(" \t\r\n\ufeff") for c in line.split(","))
+        # Quotes may hold commas and line breaks; names that are empty or repeated get others from the parser.
+        plain = end and '"' not in line and all(names) and len({c.lower() for c in names}) == len(names)
+        return names if plain else None
+
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        return list(pool.map(header, files))
 
 
 def file_columns(spark: SparkSession, files: list[ExportFile], encoding: str = "UTF-16", columns=HOUSE_COLUMNS) -> list[tuple[str, ...]]:
@@ -163,10 +188,10 @@ def file_columns(spark: SparkSession, files: list[ExportFile], encoding: str = "
             raise ValueError(f"{file.path}: the header lacks {', '.join(missing)}")
         return names
 
+    plain = plain_headers(spark, files, encoding)
+    alike = [(file.line_sep, file.encoding(encoding), found or file) for file, found in zip(files, plain, strict=True)]
+    one_of_each = dict(zip(reversed(alike), reversed(files), strict=True))
     with ThreadPoolExecutor(HEADER_THREADS) as pool:
-        plain = pool.map(lambda file: plain_header(spark, file, encoding), files)
-        alike = [(file.line_sep, file.encoding(encoding), found or file) for file, found in zip(files, plain, strict=True)]
-        one_of_each = dict(zip(reversed(alike), reversed(files), strict=True))
         names = dict(zip(one_of_each, pool.map(header, one_of_each.values()), strict=True))
     return [names[key] for key in alike]
 
@@ -192,7 +217,8 @@ def read_export_files(spark: SparkSession, files, encoding: str = "UTF-16", colu
     reads = []
     for (sep, codec, order), group in sorted(groups.items()):
         read = read_csv if accepted else read_csv_records
-        found = read(spark, group, codec, sep or None, order, splittable)
+        with shared_listing(spark):
+            found = read(spark, group, codec, sep or None, order, splittable)
         reads.append(found.select(*columns, *[c for c in found.columns if c not in order]))
     out = reads[0]
     for r in reads[1:]:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from domstat.operators.cleaning import clean_columns
 from domstat.schema import HOUSE_COLUMNS, HOUSES
-from domstat.sources.csv import read_export_files
+from domstat.sources.csv import read_export_files, shared_listing
 
 INGESTED = T.StructType(
     [T.StructField("file_name", T.StringType())] + list(HOUSES.fields) + [T.StructField("record_seq", T.LongType())]
@@ -104,9 +104,10 @@ def _complete(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
     return {n: f"{folder}/{prefix}={n}" for n in numbers if _committed(spark, f"{folder}/{prefix}={n}")}
 
 
-def _run(query_builder, checkpoint: str):
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(spark: SparkSession, query_builder, checkpoint: str):
+    with shared_listing(spark):
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     return query
 
 
@@ -128,7 +129,7 @@ def run_export_ingest(spark: SparkSession, landing_dir: str, table_dir: str, che
         if files:
             cleaned_records(spark, files).write.mode("overwrite").parquet(target)
 
-    _run(landed_paths(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(process), checkpoint)
+    _run(spark, landed_paths(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(process), checkpoint)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -220,7 +221,7 @@ def run_snapshot_upsert(spark: SparkSession, landing_dir: str, table_dir: str, c
         if not _committed(spark, f"{table_dir}/changes/batch_id={batch_id}"):
             store([row.path for row in batch.collect()], f"batch_id={batch_id}")
 
-    _run(landed_paths(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(process), checkpoint)
+    _run(spark, landed_paths(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(process), checkpoint)
 
     # Files that waited for the manifest are taken in like a batch of their own.
     retried = _complete(spark, f"{table_dir}/changes", "retry")

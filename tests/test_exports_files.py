@@ -9,7 +9,7 @@ import pytest
 from domstat.functions.csvtext import csv_field_count
 from domstat.functions.tsv import format_double
 from domstat.schema import HOUSE_COLUMNS
-from domstat.sources.csv import ExportFile, file_columns, infer_column_types, read_export_files
+from domstat.sources.csv import LISTING_TASKS, ExportFile, file_columns, infer_column_types, read_export_files
 from domstat.streaming import exports
 from pyspark.sql import functions as F
 
@@ -92,6 +92,23 @@ def test_many_small_files_share_a_batch(spark, landing, monkeypatch):
     assert exports.read_ingested(spark, f"{work}/t2").count() == 23
 
 
+def test_many_files_are_listed_by_few_tasks(spark, landing, monkeypatch):
+    folder, work, manifest = landing
+    for k in range(4, 64):
+        write(folder, f"{k}.csv", [house(k)])
+    runs, run, setting = [], exports._run, spark.conf.get(LISTING_TASKS)
+    monkeypatch.setattr(exports, "_run", lambda *given: runs.append(run(*given)))
+    exports.run_snapshot_upsert(spark, folder, f"{work}/t", f"{work}/c", manifest.limit(0))
+    jobs = spark.sparkContext.statusTracker()
+    before = set(jobs.getJobIdsForGroup())
+    files = [(os.path.join(folder, name), "LF") for name in os.listdir(folder)]
+    assert read_export_files(spark, files).count() == 63
+    found = [*jobs.getJobIdsForGroup(str(runs[0].runId)), *set(jobs.getJobIdsForGroup()) - before]
+    stages = [jobs.getStageInfo(stage) for job in found for stage in jobs.getJobInfo(job).stageIds]
+    assert found and max(stage.numTasks for stage in stages if stage) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(LISTING_TASKS) == setting
+
+
 def test_removals_of_many_small_files_are_merged_in_one_batch(spark, landing):
     folder, work, _ = landing
     for k in range(4, 24):
