@@ -16,6 +16,7 @@ table gives an empty result. Equal rows are packed once each.
 
 import json
 import os
+import re
 from array import array
 from bisect import bisect_left, insort
 
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from domstat.workspace import ensure_checkpoint_dir
 
@@ -32,6 +34,28 @@ SHARE_ROWS = 100_000
 REMEMBERED = 200_000
 #: Bytes of tokens that a task hands on at once.
 HANDED_ON = 4 << 20
+#: Words of small Latin and Cyrillic letters, which are the same in lower case and in every composed form.
+SMALL_LETTERS = re.compile("[a-zß-öø-ÿа-џ]+")
+#: A word whose last letter is followed by ASCII punctuation only; < is left out, as special tokens begin with it.
+ENDED_WORD = re.compile(rb"([^<]*(?:[A-Za-z]|\xc3[\x9f-\xb6\xb8-\xbf]))([!-/:;=-@\[-`{-~]+)", re.DOTALL)
+
+
+def for_letters(model: Tokenizer, definition: dict) -> Tokenizer:
+    """The tokenizer without the steps that leave a word of small letters as it is, which take most of its time.
+
+    A tokenizer that does more than unify white space, composition and case,
+    then split off runs of letters, comes back unchanged.
+    """
+    cleaning, splitting = definition.get("normalizer") or {}, definition.get("pre_tokenizer") or {}
+    harmless = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+    split, *rest = splitting.get("pretokenizers") or [{}]
+    whole = r"[\p{L}]+" in split.get("pattern", {}).get("Regex", "").split("|") and (split["behavior"], split["invert"]) == ("Removed", True)
+    bytewise = [(step["type"], step.get("add_prefix_space"), step.get("use_regex")) for step in rest] == [("ByteLevel", False, False)]
+    if not (whole and bytewise and all(step in harmless for step in cleaning.get("normalizers", [cleaning]))):
+        return model
+    plain = Tokenizer(model.model)
+    plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return plain
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -44,11 +68,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("tokens", pa.binary())])
-    lowercase = "Lowercase" in json.dumps(json.loads(definition).get("normalizer"))
+    steps = {name: json.loads(definition).get(name) for name in ("normalizer", "pre_tokenizer")}
+    lowercase = "Lowercase" in json.dumps(steps["normalizer"])
 
     def encoded(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model, known = Tokenizer.from_str(definition), {b"": b""}
+        letters_model = for_letters(model, steps)
         end = array("I", [end_id]).tobytes()
         out, held = [], 0
         for batch in batches:
@@ -57,20 +83,25 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
                 data = (text or "").encode()
                 # Capitals share the entry of small letters, unless that could make a special token.
                 words = (data if b"<|" in data or not lowercase else data.lower()).replace(b"\n", b" ").split(b" ")
-                rare = {}
+                fresh = {}
                 if new := set(words).difference(known):
-                    # A full stop or comma after a letter is a token of its own, so the word before it serves both.
-                    ended = {w for w in new if w[-1:] in b".," and w[-2:-1].isalpha()}
-                    plain = list(((new - ended) | {w[:-1] for w in ended} | {b".", b","}).difference(known))
-                    found = model.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-                    fresh = {w: array("I", f.ids).tobytes() for w, f in zip(plain, found, strict=True)}
-                    for w in ended:
-                        fresh[w] = b"".join(fresh[part] if part in fresh else known[part] for part in (w[:-1], w[-1:]))
-                    if len(known) < REMEMBERED:
-                        known |= fresh
-                    else:
-                        rare = fresh
-                ids = b"".join([known[w] if w in known else rare[w] for w in words] if rare else map(known.__getitem__, words)) + end
+                    # Punctuation after a word is a token run of its own, so the word before it serves all its uses.
+                    ended = {w: found.groups() for w in new if (found := ENDED_WORD.fullmatch(w))}
+                    plain = new.difference(ended).union(*ended.values()).difference(known)
+                    letters, others = [], []
+                    for w in map(bytes.decode, plain):
+                        (letters if SMALL_LETTERS.fullmatch(w) else others).append(w)
+                    for words_model, some in ((letters_model, letters), (model, others)):
+                        found = words_model.encode_batch_fast(some, add_special_tokens=False)
+                        fresh |= {w.encode(): array("I", f.ids).tobytes() for w, f in zip(some, found, strict=True)}
+                    for w, parts in ended.items():
+                        fresh[w] = b"".join(fresh[part] if part in fresh else known[part] for part in parts)
+                    full = len(known) >= REMEMBERED
+                    known |= fresh
+                ids = b"".join(map(known.__getitem__, words)) + end
+                if fresh and full:
+                    for w in fresh:
+                        del known[w]
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     tokens = ids[at:at + 4 * length]
                     out.append((doc_id, piece, at // 4, len(tokens) // 4, tokens))

@@ -1,5 +1,6 @@
 """Corpus operators against plain Python on small rows made up for the tests, odd ones included."""
 
+import json
 import gzip
 import hashlib
 import os
@@ -107,6 +108,28 @@ def test_pieces_hold_the_tokenizer_s_ids(spark, monkeypatch):
         assert [p[1] for p in pieces] == list(range(0, len(want), 40)) and all(p[2] <= 40 for p in pieces)
 
 
+def test_words_of_small_letters_skip_the_cleaning(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        definition = json.load(file)
+    model = Tokenizer.from_file(path)
+    letters = packing.for_letters(model, definition)
+    assert letters.normalizer is None
+    words = ["unbelievably", "größe", "même", "ñandú", "ёлкой", "straße", "z"]
+    assert all(packing.SMALL_LETTERS.fullmatch(w) for w in words)
+    assert [e.ids for e in letters.encode_batch(words)] == [e.ids for e in model.encode_batch(words)]
+    # A tokenizer that takes accents off words is used whole.
+    assert packing.for_letters(model, definition | {"normalizer": {"type": "StripAccents"}}) is model
+    # Nothing is remembered from one text to the next; the texts are made up for the test.
+    monkeypatch.setattr(packing, "REMEMBERED", 0)
+    texts = ["größe$$$ it's, don't!' a÷b? end<|endoftext|>. x<|endoftext|>", "größe. même=\u0338 É... E\u0301té*** ﬁn, ñ%%% 5.", "größe größe$$$"] * 2
+    rows = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), path).collect()
+    got = {r.doc_id: np.frombuffer(bytes(r.tokens), "<u4").tolist() for r in rows}
+    assert got == {i: [*model.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_top_k_equals_brute_force(spark):
     r = np.random.default_rng(2)
     x = r.normal(size=(300, 8))
